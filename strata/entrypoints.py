@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from strata.plans import analytics, reports
+from strata.plans import analytics, checks, reports
 from strata.plans.warehouse import Warehouse
 
 
@@ -166,3 +166,99 @@ def report_customers(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def report_products(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.report_products(_star(spark, source_dir))
+
+
+# --- data-quality checks ------------------------------------------------------------------
+
+
+def _warehouse(spark: SparkSession, source_dir: str) -> Warehouse:
+    return Warehouse.from_extracts(spark, source_dir)
+
+
+def dq_null_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    return checks.dq_null_keys(_warehouse(spark, source_dir).bronze)
+
+
+def dq_duplicate_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    return checks.dq_duplicate_keys(_warehouse(spark, source_dir).bronze)
+
+
+def dq_superseded_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    return checks.dq_superseded_rows(_warehouse(spark, source_dir).bronze)
+
+
+def dq_whitespace(spark: SparkSession, source_dir: str) -> DataFrame:
+    return checks.dq_whitespace(_warehouse(spark, source_dir).bronze)
+
+
+def dq_domain_values(spark: SparkSession, source_dir: str) -> DataFrame:
+    return checks.dq_domain_values(_warehouse(spark, source_dir).bronze)
+
+
+def dq_mapping_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
+    return checks.dq_mapping_coverage(_warehouse(spark, source_dir).bronze)
+
+
+def dq_numeric_range(spark: SparkSession, source_dir: str) -> DataFrame:
+    return checks.dq_numeric_range(_warehouse(spark, source_dir).bronze)
+
+
+def dq_date_validity(spark: SparkSession, source_dir: str) -> DataFrame:
+    return checks.dq_date_validity(_warehouse(spark, source_dir).bronze)
+
+
+def dq_birthdate_range(spark: SparkSession, source_dir: str) -> DataFrame:
+    return checks.dq_birthdate_range(_warehouse(spark, source_dir).bronze)
+
+
+def dq_measure_consistency(spark: SparkSession, source_dir: str) -> DataFrame:
+    w = _warehouse(spark, source_dir)
+    return checks.dq_measure_consistency(w.bronze, w.silver)
+
+
+def dq_load_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return checks.dq_load_counts(_warehouse(spark, source_dir).bronze)
+
+
+def dq_date_order(spark: SparkSession, source_dir: str) -> DataFrame:
+    w = _warehouse(spark, source_dir)
+    return checks.dq_date_order(w.bronze, w.silver)
+
+
+def dq_missing_references(spark: SparkSession, source_dir: str) -> DataFrame:
+    return checks.dq_missing_references(_warehouse(spark, source_dir).silver)
+
+
+def dq_reconcile_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    w = _warehouse(spark, source_dir)
+    return checks.dq_reconcile_counts(w.bronze, w.silver)
+
+
+def dq_join_fanout(spark: SparkSession, source_dir: str) -> DataFrame:
+    return checks.dq_join_fanout(_warehouse(spark, source_dir).silver)
+
+
+def dq_source_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return checks.dq_source_conflicts(_warehouse(spark, source_dir).silver)
+
+
+def dq_key_format(spark: SparkSession, source_dir: str) -> DataFrame:
+    return checks.dq_key_format(_warehouse(spark, source_dir).silver)
+
+
+def dq_orphan_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    return checks.dq_orphan_rows(_star(spark, source_dir))
+
+
+def dq_suite_bronze(spark: SparkSession, source_dir: str) -> DataFrame:
+    return checks.dq_suite_bronze(_warehouse(spark, source_dir).bronze)
+
+
+def dq_suite_silver(spark: SparkSession, source_dir: str) -> DataFrame:
+    w = _warehouse(spark, source_dir)
+    return checks.dq_suite_silver(w.bronze, w.silver)
+
+
+def dq_suite_gold(spark: SparkSession, source_dir: str) -> DataFrame:
+    w = _warehouse(spark, source_dir)
+    return checks.dq_suite_gold(w.silver, w.star)
