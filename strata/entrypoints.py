@@ -9,10 +9,13 @@ session's shared checkpoint folder.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
-from strata.plans import analytics, checks, reports
+from strata.plans import analytics, checks, jobs, quarantine, reports
 from strata.plans.warehouse import Warehouse
+from strata.sources.tables import full_refresh, read_table
 
 
 def _star(spark: SparkSession, source_dir: str):
@@ -262,3 +265,59 @@ def dq_suite_silver(spark: SparkSession, source_dir: str) -> DataFrame:
 def dq_suite_gold(spark: SparkSession, source_dir: str) -> DataFrame:
     w = _warehouse(spark, source_dir)
     return checks.dq_suite_gold(w.silver, w.star)
+
+
+# --- sketches and quarantine ------------------------------------------------------------------
+
+
+def approx_monthly_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.approx_monthly_customers(_star(spark, source_dir))
+
+
+def approx_order_value_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.approx_order_value_quantiles(_star(spark, source_dir))
+
+
+def approx_top_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.approx_top_products(_silver(spark, source_dir)["crm_sales_details"])
+
+
+def sales_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Quarantined sales lines, written to ``gold/sales_quarantine`` and read back."""
+    w = _warehouse(spark, source_dir)
+    lines = quarantine.sales_quarantine(w.silver["crm_sales_details"], w.star)
+    root = warehouse_root(spark, source_dir)
+    full_refresh(lines, root, "gold", "sales_quarantine")
+    return read_table(spark, root, "gold", "sales_quarantine")
+
+
+# --- load jobs ------------------------------------------------------------------------------------
+
+
+def warehouse_root(spark: SparkSession, source_dir: str) -> str:
+    """Warehouse root for loads of one source folder: a folder of its own
+    under the session's warehouse directory."""
+    base = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    tag = hashlib.sha1(source_dir.rstrip("/").encode()).hexdigest()[:12]
+    return f"{base}/strata-{tag}"
+
+
+def load_bronze(spark: SparkSession, source_dir: str) -> DataFrame:
+    return jobs.load_bronze(spark, source_dir, warehouse_root(spark, source_dir))
+
+
+def load_silver(spark: SparkSession, source_dir: str) -> DataFrame:
+    root = warehouse_root(spark, source_dir)
+    jobs.load_bronze(spark, source_dir, root)
+    return jobs.load_silver(spark, root)
+
+
+def load_gold(spark: SparkSession, source_dir: str) -> DataFrame:
+    root = warehouse_root(spark, source_dir)
+    jobs.load_bronze(spark, source_dir, root)
+    jobs.load_silver(spark, root)
+    return jobs.load_gold(spark, root)
+
+
+def refresh_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
+    return jobs.refresh_warehouse(spark, source_dir, warehouse_root(spark, source_dir))

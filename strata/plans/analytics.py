@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from strata.functions.expressions import complete_months, full_name, percent_text, ratio
 from strata.operators.joins import DEFAULT_BROADCAST_ROWS, lookup_join
 from strata.operators.keys import Keyed
+from strata.operators.sketches import frequent_values
 from strata.plans.gold import Star
 
 
@@ -394,3 +395,44 @@ def country_category_yearly(star: Star) -> DataFrame:
             .select("country", "category", F.col("date_year").cast("int"), "total_sales",
                     "total_orders", "share_of_year")
             .orderBy("date_year", F.col("total_sales").desc_nulls_last()))
+
+
+# --- approximate answers for very large scale -------------------------------------------------
+
+
+def approx_monthly_customers(star: Star, relative_error: float = 0.01) -> DataFrame:
+    """Distinct buying customers per month, estimated with HyperLogLog++
+    (``relative_error`` is the sketch's standard error), with exact sales."""
+    f = dated(star.fact)
+    return (f.groupBy(F.year("order_date").alias("date_year"),
+                      F.month("order_date").alias("date_month"))
+            .agg(F.approx_count_distinct("customer_key", rsd=relative_error)
+                  .alias("estimated_customers"),
+                 _sum("sales_amount").alias("total_sales"))
+            .orderBy("date_year", "date_month"))
+
+
+def approx_order_value_quantiles(star: Star, accuracy: int = 10000) -> DataFrame:
+    """Median, 90th and 99th percentile order value per year.
+
+    Order values are summed per order and year first; the quantiles come from
+    a Greenwald-Khanna summary whose rank error is at most 1 / ``accuracy``.
+    """
+    f = dated(star.fact).where(F.col("sales_amount").isNotNull())
+    orders = f.groupBy(F.year("order_date").alias("date_year"), "order_number").agg(
+        F.sum("sales_amount").cast("bigint").alias("order_value"))
+    q = F.percentile_approx("order_value", [0.5, 0.9, 0.99], accuracy)
+    return (orders.groupBy("date_year")
+            .agg(F.count(F.lit(1)).alias("order_count"), q.alias("q"))
+            .select("date_year", "order_count",
+                    F.col("q")[0].cast("bigint").alias("p50"),
+                    F.col("q")[1].cast("bigint").alias("p90"),
+                    F.col("q")[2].cast("bigint").alias("p99"))
+            .orderBy("date_year"))
+
+
+def approx_top_products(sales: DataFrame, share: float = 0.01) -> DataFrame:
+    """Product keys carried by at least ``share`` of all sales lines, with
+    their line counts, found with a bounded-memory frequent-items sketch."""
+    return frequent_values(sales, "sls_prd_key", share, "estimated_lines").orderBy(
+        F.col("estimated_lines").desc())

@@ -20,6 +20,8 @@ from strata.operators.cleanse import prefer_source_expr
 from strata.operators.joins import DEFAULT_BROADCAST_ROWS, lookup_join
 from strata.operators.keys import Keyed, assign_surrogate_keys, current_versions
 
+GOLD_TABLES = ("dim_customers", "dim_products", "fact_sales")
+
 
 def dim_customers(customers: DataFrame, demographics: DataFrame, locations: DataFrame,
                   num_partitions: int | None = None) -> Keyed:

@@ -15,7 +15,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-LAYERS = ("bronze", "silver", "gold")
+# Data layers, and the folder holding check-suite summaries.
+LAYERS = ("bronze", "silver", "gold", "checks")
 
 
 def table_path(root: str, layer: str, table: str) -> str:
