@@ -4,7 +4,8 @@ Each reads the six extracts from ``source_dir`` (``<name>.parquet``), builds
 what it needs with the default load parameters (``as_of`` 2025-01-01, load
 time 2025-01-01 00:00:00), and returns the result lazily where it can.
 Building the star numbers the two dimensions, which materialises them in the
-session's shared checkpoint folder.
+session's shared checkpoint folder; this happens once per session and source
+folder, after which queries read the extracts through the stored dimensions.
 """
 
 from __future__ import annotations
@@ -18,12 +19,25 @@ from strata.plans.warehouse import Warehouse
 from strata.sources.tables import full_refresh, read_table
 
 
+# One warehouse per session and source folder: the dimensions are numbered
+# (and materialised) once, as a load would store them; every query re-reads
+# the extracts lazily through it.
+_WAREHOUSES: dict[tuple[str, str], Warehouse] = {}
+
+
+def _warehouse(spark: SparkSession, source_dir: str) -> Warehouse:
+    key = (spark.sparkContext.applicationId, source_dir.rstrip("/"))
+    if key not in _WAREHOUSES:
+        _WAREHOUSES[key] = Warehouse.from_extracts(spark, source_dir)
+    return _WAREHOUSES[key]
+
+
 def _star(spark: SparkSession, source_dir: str):
-    return Warehouse.from_extracts(spark, source_dir).star
+    return _warehouse(spark, source_dir).star
 
 
 def _silver(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
-    return Warehouse.from_extracts(spark, source_dir).silver
+    return _warehouse(spark, source_dir).silver
 
 
 # --- silver and gold tables ---------------------------------------------------
@@ -174,10 +188,6 @@ def report_products(spark: SparkSession, source_dir: str) -> DataFrame:
 # --- data-quality checks ------------------------------------------------------------------
 
 
-def _warehouse(spark: SparkSession, source_dir: str) -> Warehouse:
-    return Warehouse.from_extracts(spark, source_dir)
-
-
 def dq_null_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     return checks.dq_null_keys(_warehouse(spark, source_dir).bronze)
 

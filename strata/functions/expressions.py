@@ -117,8 +117,12 @@ def yyyymmdd_to_date(value: Column | str, lenient: bool = True) -> Column:
     parsed as it is (an invalid value fails under ANSI mode).
     """
     raw = col_(value)
-    text = raw.cast("string")
     if not lenient:
-        return F.to_date(text, "yyyyMMdd")
-    parsed = F.try_to_date(text, "yyyyMMdd")
-    return F.when((raw > 0) & (F.length(text) == 8), parsed)
+        return F.to_date(raw.cast("string"), "yyyyMMdd")
+    # Integer arithmetic instead of text parsing: split the digits, check the
+    # month and the day against the month's length, then build the date.
+    year, month, day = F.floor(raw / 10000), F.floor(raw / 100) % 100, raw % 100
+    eight_digits = raw.between(10000000, 99999999)
+    plausible = eight_digits & month.between(1, 12) & (day >= 1)
+    month_days = F.dayofmonth(F.last_day(F.make_date(year, month, F.lit(1))))
+    return F.when(plausible, F.when(day <= month_days, F.make_date(year, month, day)))
