@@ -152,7 +152,7 @@ class Vocabulary:
     def __init__(self, lines: bytes, remembered: int = 400_000) -> None:
         self.ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, lines.splitlines())}
         self.remembered = remembered
-        self.known: dict[str, list[int]] = {}
+        self.known: dict[str, tuple[int, ...]] = {}
         strings = sorted(self.ranks, key=self.ranks.get)
         self.lengths = np.zeros(max(self.ranks.values()) + 1, dtype=np.int64)
         self.lengths[[self.ranks[s] for s in strings]] = [len(s) for s in strings]
@@ -214,7 +214,7 @@ class Vocabulary:
             for piece in [text[a:b] for a, b in zip(cuts, cuts[1:])]:
                 found = known.get(piece)
                 if found is None:
-                    found = self.merge(piece.encode("utf-8", "surrogatepass"))
+                    found = tuple(self.merge(piece.encode("utf-8", "surrogatepass")))
                     if len(piece) <= 40:
                         if len(known) >= self.remembered:
                             known.clear()

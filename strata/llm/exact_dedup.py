@@ -19,6 +19,17 @@ from strata.llm.texts import ascii_lower, staged, whole_text
 #: Two texts are the same only if digest, length and a second hash all agree.
 IDENTITY = ["digest", "n_bytes", "second_hash"]
 
+#: The groups in one SQL statement, for comparison on tables of moderate size.
+EXACT_DUPLICATES_SQL = """
+WITH texts AS (
+  SELECT doc_id, sha256(translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'))
+    AS text_sha256
+  FROM documents)
+SELECT doc_id, max(doc_id) OVER same AS keep_id, count(*) OVER same AS group_size,
+  doc_id = max(doc_id) OVER same AS kept, text_sha256
+FROM texts WINDOW same AS (PARTITION BY text_sha256)
+"""
+
 
 def merge_runs(runs: DataFrame, n_runs: int, fan_in: int, keep_largest: bool) -> DataFrame:
     """One row per text from rows of (run, identity, keep_id, group_size)."""

@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import hashlib
+import os
 import random
 
+import duckdb
 import pytest
 from pyspark.sql import functions as F
 
 from strata.llm.components import connected_components
-from strata.llm.exact_dedup import exact_duplicates
+from strata.llm.exact_dedup import EXACT_DUPLICATES_SQL, exact_duplicates
 from strata.llm.simhash import fingerprint, fingerprint_links, near_duplicates
 
 SCHEMA = "doc_id long, text string, keep_id string, run int"
@@ -47,6 +49,15 @@ def test_exact_duplicates_match_brute_force(spark, fan_in):
         assert r.text_sha256 == hashlib.sha256(low[r.doc_id].encode()).hexdigest()
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_exact_duplicates_match_sql_on_the_sample_tables(spark, folder):
+    path = os.path.join(os.environ["TEST_DATA_DIR"], folder, "documents.parquet")
+    with duckdb.connect() as db:
+        db.execute(f"CREATE VIEW documents AS SELECT * FROM '{path}'")
+        want = db.execute(EXACT_DUPLICATES_SQL).fetchall()
+    assert sorted(map(tuple, exact_duplicates(spark.read.parquet(path)).collect())) == sorted(want)
+
+
 def test_exact_duplicates_of_no_rows_and_of_null_ids(spark):
     assert exact_duplicates(docs(spark, [])).collect() == []
     got = {(r.doc_id, r.keep_id, r.group_size, r.kept)
