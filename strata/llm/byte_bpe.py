@@ -149,7 +149,7 @@ def piece_starts(texts: list[str]) -> list[np.ndarray]:
 class Vocabulary:
     """Byte strings by rank, read from lines of a base64 string and its rank."""
 
-    def __init__(self, lines: bytes, remembered: int = 400_000) -> None:
+    def __init__(self, lines: bytes, remembered: int = 250_000) -> None:
         self.ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, lines.splitlines())}
         self.remembered = remembered
         self.known: dict[str, tuple[int, ...]] = {}
@@ -260,7 +260,7 @@ def encode_texts(docs: DataFrame, rank_file: str) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = vocabulary(lines)
-        for batch in in_slices(batches):
+        for batch in in_slices(batches, most_bytes=1_000_000):
             ids = words.encode([t or "" for t in batch.column("text").to_pylist()])
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), _lists(ids), _lists([words.offsets(x) for x in ids])],
@@ -278,7 +278,7 @@ def decode_tokens(tokens: DataFrame, rank_file: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = vocabulary(lines)
         for whole in batches:
-            for batch in (whole.slice(i, 256) for i in range(0, whole.num_rows, 256)):
+            for batch in (whole.slice(i, 64) for i in range(0, whole.num_rows, 64)):
                 pairs = zip(batch.column("ids"), batch.column("offsets"))
                 texts = [words.decode(*(x.values.to_numpy() for x in p)) for p in pairs]
                 yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.binary())],
