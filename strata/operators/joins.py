@@ -1,18 +1,4 @@
-"""Joining a large table to a lookup table, safely at any size.
-
-``lookup_join`` keeps every row of the large side (a left outer join) and
-chooses its strategy from what is known about the sizes:
-
-1. When the lookup side's row count is at most ``broadcast_rows``, it is
-   broadcast: no shuffle of the large side at all.
-2. Otherwise both sides are shuffled on the key. Keys that carry at least
-   ``hot_fraction`` of the large side's rows (found with an exact, map-side
-   combined count; at most ``1 / hot_fraction`` of them exist, so the list is
-   bounded) are salted: their rows are spread over ``salt_buckets`` tasks and
-   the matching lookup rows are copied to each. Rows whose key is NULL can
-   never match, so they bypass the join entirely instead of piling up in one
-   task. Adaptive execution can split any remaining skew further.
-"""
+"""Joining a large table to a lookup table."""
 
 from __future__ import annotations
 
@@ -21,68 +7,21 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-DEFAULT_BROADCAST_ROWS = 2_000_000
-DEFAULT_HOT_FRACTION = 0.01
-DEFAULT_SALT_BUCKETS = 64
-
-_RKEY = "_lookup_key"
-_SALT = "_lookup_salt"
-
-
-def heavy_keys(df: DataFrame, key: str, fraction: float) -> list:
-    """Non-NULL values of ``key`` held by at least ``fraction`` of the rows.
-
-    Exact; the count is combined map-side, and at most ``1 / fraction``
-    values can qualify, so the result is small by construction.
-    """
-    total = df.count()
-    if total == 0:
-        return []
-    threshold = fraction * total
-    rows = (df.where(F.col(key).isNotNull()).groupBy(key).count()
-              .where(F.col("count") >= F.lit(threshold)).select(key).collect())
-    return [r[0] for r in rows]
+_KEY = "_lookup_key"
 
 
 def lookup_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
-                right_cols: Sequence[str], right_rows: int | None = None,
-                broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
-                hot_fraction: float = DEFAULT_HOT_FRACTION,
-                salt_buckets: int = DEFAULT_SALT_BUCKETS) -> DataFrame:
+                right_cols: Sequence[str]) -> DataFrame:
     """Left outer equi-join ``left[left_key] = right[right_key]``.
 
     Returns all columns of ``left`` followed by ``right_cols``. A left row
-    matching several right rows is repeated once per match; an unmatched row
-    gets NULLs. ``right_rows`` is the lookup side's row count when already
-    known (it is counted otherwise).
-    """
-    lookup = right.select(F.col(right_key).alias(_RKEY), *[F.col(c) for c in right_cols])
-    out_cols = [F.col(c) for c in left.columns] + [F.col(c) for c in right_cols]
-    if right_rows is None:
-        right_rows = right.count()
-    if right_rows <= broadcast_rows:
-        joined = left.join(F.broadcast(lookup), F.col(left_key) == F.col(_RKEY), "left")
-        return joined.select(out_cols)
+    matching several right rows is repeated once per match; an unmatched row,
+    or one with a NULL key, gets NULLs.
 
-    nulls = left.where(F.col(left_key).isNull()).select(
-        [F.col(c) for c in left.columns]
-        + [F.lit(None).cast(right.schema[c].dataType).alias(c) for c in right_cols])
-    keyed = left.where(F.col(left_key).isNotNull())
-    hot = heavy_keys(keyed, left_key, hot_fraction)
-    if not hot:
-        joined = keyed.join(lookup, F.col(left_key) == F.col(_RKEY), "left").select(out_cols)
-        return joined.unionByName(nulls)
-
-    is_hot = F.col(left_key).isin(hot)
-    row_hash = F.xxhash64(*[F.col(c) for c in left.columns])
-    salted_left = keyed.withColumn(
-        _SALT, F.when(is_hot, F.pmod(row_hash, F.lit(salt_buckets))).otherwise(F.lit(0)))
-    salted_right = lookup.withColumn(
-        _SALT, F.explode(F.when(F.col(_RKEY).isin(hot),
-                                F.sequence(F.lit(0), F.lit(salt_buckets - 1)))
-                         .otherwise(F.array(F.lit(0)))))
-    joined = salted_left.join(
-        salted_right.withColumnRenamed(_SALT, "_lookup_salt_r"),
-        (F.col(left_key) == F.col(_RKEY)) & (F.col(_SALT) == F.col("_lookup_salt_r")),
-        "left")
-    return joined.select(out_cols).unionByName(nulls)
+    The plan is the same at every size: Spark broadcasts the lookup side when
+    its stored size allows, and otherwise shuffles both sides once and splits
+    keys that hold very many rows.
+    """
+    lookup = right.select(F.col(right_key).alias(_KEY), *[F.col(c) for c in right_cols])
+    return (left.join(lookup, F.col(left_key) == F.col(_KEY), "left")
+            .select(*[F.col(c) for c in left.columns], *[F.col(c) for c in right_cols]))

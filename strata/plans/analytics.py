@@ -24,17 +24,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.functions.expressions import complete_months, full_name, percent_text, ratio
-from strata.operators.joins import DEFAULT_BROADCAST_ROWS, lookup_join
+from strata.operators.joins import lookup_join
 from strata.operators.keys import Keyed
 from strata.operators.sketches import frequent_values
 from strata.plans.gold import Star
 
 
-def attach(left: DataFrame, dim: Keyed, key: str, cols: Sequence[str],
-           broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def attach(left: DataFrame, dim: Keyed, key: str, cols: Sequence[str]) -> DataFrame:
     """Add dimension attributes to rows that carry the dimension's key."""
-    return lookup_join(left, dim.frame, key, key, cols, right_rows=dim.rows,
-                       broadcast_rows=broadcast_rows)
+    return lookup_join(left, dim.frame, key, key, cols)
 
 
 def dated(fact: DataFrame) -> DataFrame:

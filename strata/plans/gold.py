@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.operators.cleanse import prefer_source_expr
-from strata.operators.joins import DEFAULT_BROADCAST_ROWS, lookup_join
+from strata.operators.joins import lookup_join
 from strata.operators.keys import Keyed, assign_surrogate_keys, current_versions
 
 GOLD_TABLES = ("dim_customers", "dim_products", "fact_sales")
@@ -57,13 +57,12 @@ def dim_products(products: DataFrame, categories: DataFrame,
                  num_partitions: int | None = None) -> Keyed:
     """Current product versions with their category.
 
-    The category lookup is a fixed, small table (one row per subcategory), so
-    it is broadcast. Keys number the rows by start date (NULL last), product
+    Keys number the rows by start date (NULL last), product
     number (binary order), then product id.
     """
     current = current_versions(products, "prd_end_dt")
     cats = categories.select(F.col("id").alias("k_id"), "cat", "subcat", "maintenance")
-    joined = current.join(F.broadcast(cats), F.col("cat_id") == F.col("k_id"), "left")
+    joined = current.join(cats, F.col("cat_id") == F.col("k_id"), "left")
     rows = joined.select(
         F.col("prd_id").alias("product_id"),
         F.col("prd_key").alias("product_number"),
@@ -81,19 +80,16 @@ def dim_products(products: DataFrame, categories: DataFrame,
     return assign_surrogate_keys(rows, order, "product_key", num_partitions)
 
 
-def fact_sales(sales: DataFrame, customers: Keyed, products: Keyed,
-               broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def fact_sales(sales: DataFrame, customers: Keyed, products: Keyed) -> DataFrame:
     """Each cleansed sales line with its customer and product keys.
 
     Old lines attach to the product's *current* version; this is not an
     as-of join.
     """
     with_customer = lookup_join(
-        sales, customers.frame, "sls_cust_id", "customer_id", ["customer_key"],
-        right_rows=customers.rows, broadcast_rows=broadcast_rows)
+        sales, customers.frame, "sls_cust_id", "customer_id", ["customer_key"])
     with_product = lookup_join(
-        with_customer, products.frame, "sls_prd_key", "product_number", ["product_key"],
-        right_rows=products.rows, broadcast_rows=broadcast_rows)
+        with_customer, products.frame, "sls_prd_key", "product_number", ["product_key"])
     return with_product.select(
         F.col("sls_ord_num").alias("order_number"),
         F.col("customer_key"),
@@ -128,11 +124,10 @@ class Star:
                 "fact_sales": self.fact}
 
 
-def build_star(silver: dict[str, DataFrame], broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
-               num_partitions: int | None = None) -> Star:
+def build_star(silver: dict[str, DataFrame], num_partitions: int | None = None) -> Star:
     """Dimensions and fact from the silver tables, keyed consistently."""
     customers = dim_customers(silver["crm_cust_info"], silver["erp_cust_az12"],
                               silver["erp_loc_a101"], num_partitions)
     products = dim_products(silver["crm_prd_info"], silver["erp_px_cat_g1v2"], num_partitions)
-    fact = fact_sales(silver["crm_sales_details"], customers, products, broadcast_rows)
+    fact = fact_sales(silver["crm_sales_details"], customers, products)
     return Star(customers, products, fact)

@@ -12,7 +12,6 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from strata.operators.joins import DEFAULT_BROADCAST_ROWS
 from strata.plans.gold import Star, build_star
 from strata.plans.silver import LoadParams, build_silver
 from strata.sources.extracts import read_extracts
@@ -24,13 +23,11 @@ class Warehouse:
 
     bronze: dict[str, DataFrame]
     params: LoadParams = field(default_factory=LoadParams)
-    broadcast_rows: int = DEFAULT_BROADCAST_ROWS
 
     @classmethod
     def from_extracts(cls, spark: SparkSession, source_dir: str,
-                      params: LoadParams | None = None, fmt: str = "parquet",
-                      broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> Warehouse:
-        return cls(read_extracts(spark, source_dir, fmt), params or LoadParams(), broadcast_rows)
+                      params: LoadParams | None = None, fmt: str = "parquet") -> Warehouse:
+        return cls(read_extracts(spark, source_dir, fmt), params or LoadParams())
 
     @cached_property
     def silver(self) -> dict[str, DataFrame]:
@@ -38,4 +35,4 @@ class Warehouse:
 
     @cached_property
     def star(self) -> Star:
-        return build_star(self.silver, self.broadcast_rows)
+        return build_star(self.silver)

@@ -1,4 +1,4 @@
-"""Surrogate keys and the size-checked, skew-aware lookup join."""
+"""Surrogate keys and the lookup join."""
 
 from __future__ import annotations
 
@@ -25,7 +25,7 @@ def test_keys_are_dense_and_follow_the_order(spark, values, parts):
     assert in_key_order == expected
 
 
-def test_salted_join_equals_broadcast_join(spark):
+def test_lookup_join_is_the_same_with_and_without_broadcast(spark):
     # A hot key holding most lines, a NULL key, unknown keys, and a lookup key
     # held twice (fan-out).
     left = spark.createDataFrame(
@@ -33,18 +33,14 @@ def test_salted_join_equals_broadcast_join(spark):
         + [(f"k{i % 7}", i) for i in range(70)] + [("unknown", 1)], "key string, n int")
     right = spark.createDataFrame(
         [("hot", 1)] + [(f"k{i}", 10 + i) for i in range(7)] + [("k3", 99)], "rkey string, val int")
-    plain = lookup_join(left, right, "key", "rkey", ["val"], broadcast_rows=1000)
-    salted = lookup_join(left, right, "key", "rkey", ["val"], broadcast_rows=0,
-                         hot_fraction=0.2, salt_buckets=5)
-    a, b = sorted(map(tuple, plain.collect()), key=str), sorted(map(tuple, salted.collect()), key=str)
-    assert a == b
-    assert len(a) == 300 + 40 + 70 + 10 + 1
-
-
-def test_shuffle_join_without_hot_keys(spark):
-    left = spark.createDataFrame([(f"k{i}", i) for i in range(50)] + [(None, 0)], "key string, n int")
-    right = spark.createDataFrame([(f"k{i}", i) for i in range(0, 50, 2)], "rkey string, val int")
-    got = lookup_join(left, right, "key", "rkey", ["val"], broadcast_rows=0, hot_fraction=0.5)
-    rows = got.collect()
-    assert len(rows) == 51
-    assert sum(r.val is not None for r in rows) == 25
+    joined = lookup_join(left, right, "key", "rkey", ["val"])
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    plain = sorted(map(tuple, joined.collect()), key=str)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        shuffled = sorted(map(tuple, lookup_join(left, right, "key", "rkey", ["val"]).collect()), key=str)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert plain == shuffled
+    assert len(plain) == 300 + 40 + 70 + 10 + 1
+    assert sum(r[2] is None for r in plain) == 41

@@ -41,3 +41,21 @@ def test_scan_reads_only_needed_columns(star):
     scan = [line for line in plan.splitlines() if "crm_sales_details" in line and "Scan" in line]
     assert scan
     assert "sls_ord_num" not in scan[0] and "sls_due_dt" not in scan[0]
+
+
+@pytest.mark.parametrize("build", [lambda star: star.fact.select("*"), reports.report_customers,
+                                   analytics.country_category_yearly])
+def test_sales_lines_are_scanned_once_without_broadcasts(spark, star, build):
+    """The plan for dimensions too large to broadcast reads the lines once, and planning runs no job."""
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    tracker = spark.sparkContext.statusTracker()
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    spark.sparkContext.setJobGroup("planning", "planning")
+    try:
+        plan = plan_text(build(star))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len([x for x in plan.splitlines() if "Scan parquet" in x and "sls_prd_key" in x]) == 1
+    assert "BroadcastHashJoin" not in plan
+    assert not tracker.getJobIdsForGroup("planning")
