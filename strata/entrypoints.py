@@ -3,9 +3,8 @@
 Each reads the six extracts from ``source_dir`` (``<name>.parquet``), builds
 what it needs with the default load parameters (``as_of`` 2025-01-01, load
 time 2025-01-01 00:00:00), and returns the result lazily where it can.
-Building the star numbers the two dimensions, which materialises them in the
-session's shared checkpoint folder; this happens once per session and source
-folder, after which queries read the extracts through the stored dimensions.
+Each call reads the extracts as they are now; building the star numbers the two
+dimensions and stores them in the shared checkpoint folder.
 """
 
 from __future__ import annotations
@@ -16,20 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from strata.plans import analytics, checks, jobs, quarantine, reports
 from strata.plans.warehouse import Warehouse
-from strata.sources.tables import full_refresh, read_table
-
-
-# One warehouse per session and source folder: the dimensions are numbered
-# (and materialised) once, as a load would store them; every query re-reads
-# the extracts lazily through it.
-_WAREHOUSES: dict[tuple[str, str], Warehouse] = {}
+from strata.session import checkpoint_root
+from strata.sources.tables import make_current, new_run, write_tables
 
 
 def _warehouse(spark: SparkSession, source_dir: str) -> Warehouse:
-    key = (spark.sparkContext.applicationId, source_dir.rstrip("/"))
-    if key not in _WAREHOUSES:
-        _WAREHOUSES[key] = Warehouse.from_extracts(spark, source_dir)
-    return _WAREHOUSES[key]
+    return Warehouse.from_extracts(spark, source_dir)
 
 
 def _star(spark: SparkSession, source_dir: str):
@@ -174,6 +165,23 @@ def country_category_yearly(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.country_category_yearly(_star(spark, source_dir))
 
 
+def customer_lifetime_cohorts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.customer_lifetime_cohorts(_star(spark, source_dir))
+
+
+def customer_revenue_share(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.customer_revenue_share(_star(spark, source_dir))
+
+
+def product_margin_yearly(spark: SparkSession, source_dir: str) -> DataFrame:
+    silver = _silver(spark, source_dir)
+    return analytics.product_margin_yearly(silver["crm_sales_details"], silver["crm_prd_info"])
+
+
+def bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.bought_together(_warehouse(spark, source_dir).bronze["crm_sales_details"])
+
+
 # --- reports ------------------------------------------------------------------------------
 
 
@@ -293,23 +301,22 @@ def approx_top_products(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def sales_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Quarantined sales lines, written to ``gold/sales_quarantine`` and read back."""
-    w = _warehouse(spark, source_dir)
+    """Quarantined sales lines, written to the quarantine layer and read back."""
+    w, root, run = _warehouse(spark, source_dir), warehouse_root(spark, source_dir), new_run()
     lines = quarantine.sales_quarantine(w.silver["crm_sales_details"], w.star)
-    root = warehouse_root(spark, source_dir)
-    full_refresh(lines, root, "gold", "sales_quarantine")
-    return read_table(spark, root, "gold", "sales_quarantine")
+    stored = write_tables({"sales_quarantine": lines}, root, "quarantine", run)
+    make_current(spark, root, "quarantine", run)
+    return stored["sales_quarantine"]
 
 
 # --- load jobs ------------------------------------------------------------------------------------
 
 
 def warehouse_root(spark: SparkSession, source_dir: str) -> str:
-    """Warehouse root for loads of one source folder: a folder of its own
-    under the session's warehouse directory."""
-    base = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    """Warehouse root for loads of one source folder: a folder of its own on
+    the session's shared storage."""
     tag = hashlib.sha1(source_dir.rstrip("/").encode()).hexdigest()[:12]
-    return f"{base}/strata-{tag}"
+    return f"{checkpoint_root(spark)}/warehouse-{tag}"
 
 
 def load_bronze(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -331,3 +338,15 @@ def load_gold(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def refresh_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
     return jobs.refresh_warehouse(spark, source_dir, warehouse_root(spark, source_dir))
+
+
+def store_reports(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Refresh the warehouse and show the two reports that it stores."""
+    refresh_warehouse(spark, source_dir)
+    return jobs.stored_reports(spark, warehouse_root(spark, source_dir))
+
+
+def load_findings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Refresh the warehouse and show what its data checks found."""
+    refresh_warehouse(spark, source_dir)
+    return jobs.load_findings(spark, warehouse_root(spark, source_dir))

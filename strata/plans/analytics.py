@@ -18,16 +18,24 @@ group; ratios are exact decimals rounded half away from zero.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from strata.functions.expressions import complete_months, full_name, percent_text, ratio
+from strata.functions.expressions import (
+    complete_months,
+    complete_years,
+    full_name,
+    percent_text,
+    ratio,
+)
 from strata.operators.joins import lookup_join
-from strata.operators.keys import Keyed
+from strata.operators.keys import Keyed, assign_surrogate_keys
 from strata.operators.sketches import frequent_values
 from strata.plans.gold import Star
+from strata.session import stored
 
 
 def attach(left: DataFrame, dim: Keyed, key: str, cols: Sequence[str]) -> DataFrame:
@@ -434,3 +442,90 @@ def approx_top_products(sales: DataFrame, share: float = 0.01) -> DataFrame:
     their line counts, found with a bounded-memory frequent-items sketch."""
     return frequent_values(sales, "sls_prd_key", share, "estimated_lines").orderBy(
         F.col("estimated_lines").desc())
+
+
+# --- customers over time, margins and baskets --------------------------------------------------
+
+
+def customer_lifetime_cohorts(star: Star) -> DataFrame:
+    """Customers per year of first order and complete years between first and last order."""
+    per_customer = (dated(star.fact).where(F.col("customer_key").isNotNull()).groupBy("customer_key")
+                    .agg(F.min("order_date").alias("first_order"), F.max("order_date").alias("last_order")))
+    return (per_customer.groupBy(F.year("first_order").alias("first_order_year"),
+                                 complete_years("first_order", "last_order").alias("lifespan_years"))
+            .agg(F.count(F.lit(1)).alias("number_of_customers"))
+            .orderBy("first_order_year", "lifespan_years"))
+
+
+def customer_revenue_share(star: Star) -> DataFrame:
+    """All customers by revenue, with the running total and its share of all revenue.
+
+    The ranks come from the distributed numbering. The running total is made of
+    two short sums: over blocks of ranks, and within a block.
+    """
+    per_customer = (star.fact.where(F.col("customer_key").isNotNull()).groupBy("customer_key")
+                    .agg(F.coalesce(_sum("sales_amount"), F.lit(0)).alias("total_sales")))
+    ranked = assign_surrogate_keys(per_customer, [F.col("total_sales").desc(), F.col("customer_key")], "revenue_rank")
+    rows = ranked.frame.withColumn("block", F.floor(F.col("revenue_rank") / (math.isqrt(ranked.rows) + 1)))
+    everything = Window.orderBy("block")
+    blocks = rows.groupBy("block").agg(_sum("total_sales").alias("s")).select(
+        "block", (F.sum("s").over(everything) - F.col("s")).alias("before"),
+        F.sum("s").over(everything.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("all_sales"))
+    within = F.sum("total_sales").over(Window.partitionBy("block").orderBy("revenue_rank"))
+    running = rows.withColumn("within", within).join(blocks, "block").withColumn(
+        "cumulative_sales", F.col("before") + F.col("within"))
+    share = F.col("cumulative_sales") / F.nullif(F.col("all_sales"), F.lit(0)) * 100
+    return attach(running, star.customers, "customer_key", ["customer_number"]).select(
+        "customer_key", "customer_number", "total_sales", "revenue_rank", "cumulative_sales",
+        share.alias("cumulative_share"))
+
+
+def product_margin_yearly(sales: DataFrame, products: DataFrame) -> DataFrame:
+    """Sales, cost and gross profit per product and year.
+
+    A line is costed at the product version that was valid on its order date:
+    the one that started last before it. Lines are summed by product and day
+    first, so that no product's lines meet its versions one by one.
+    """
+    days = (sales.where(F.col("sls_order_dt").isNotNull()).groupBy("sls_prd_key", "sls_order_dt")
+            .agg(F.coalesce(_sum("sls_sales"), F.lit(0)).alias("day_sales"), _sum("sls_quantity").alias("day_quantity")))
+    starts = (products.where(F.col("prd_start_dt").isNotNull()).groupBy("prd_key", "prd_start_dt")
+              .agg(F.max_by("prd_cost", "prd_id").alias("cost")))
+    until = F.lead("prd_start_dt").over(Window.partitionBy("prd_key").orderBy("prd_start_dt"))
+    versions = starts.withColumn("until", until)
+    costed = days.join(
+        versions, (F.col("sls_prd_key") == F.col("prd_key")) & (F.col("prd_start_dt") <= F.col("sls_order_dt"))
+        & (F.col("until").isNull() | (F.col("until") > F.col("sls_order_dt"))), "left")
+    known = F.col("prd_key").isNotNull()
+
+    def total(value: Column, where: Column) -> Column:
+        return F.coalesce(F.sum(F.when(where, value)), F.lit(0)).cast("bigint")
+
+    years = costed.groupBy("sls_prd_key", F.year("sls_order_dt").alias("order_year")).agg(
+        total(F.col("day_sales"), known).alias("total_sales"),
+        total(F.col("day_quantity") * F.col("cost"), known).alias("total_cost"),
+        total(F.col("day_sales"), ~known).alias("uncosted_sales"))
+    profit = F.col("total_sales") - F.col("total_cost")
+    return years.select("sls_prd_key", "order_year", "total_sales", "total_cost", profit.alias("gross_profit"),
+                        ratio(profit, "total_sales", 2, times=100).alias("margin_percent"), "uncosted_sales")
+
+
+def bought_together(sales: DataFrame) -> DataFrame:
+    """Pairs of products that two orders or more share, and how much more often than chance.
+
+    ``lift`` is the number of shared orders over that expected if customers
+    chose the two products independently.
+    """
+    baskets = stored(sales.select("sls_ord_num", "sls_prd_key").distinct(), "baskets")
+    n_orders = baskets.agg(F.countDistinct("sls_ord_num")).first()[0]
+    other = baskets.select(F.col("sls_ord_num").alias("same_order"), F.col("sls_prd_key").alias("product_b"))
+    pairs = (baskets.join(other, (F.col("sls_ord_num") == F.col("same_order"))
+                          & (F.col("sls_prd_key") < F.col("product_b")))
+             .groupBy(F.col("sls_prd_key").alias("product_a"), "product_b")
+             .agg(F.count(F.lit(1)).alias("orders_together")).where(F.col("orders_together") >= 2))
+    orders = stored(baskets.groupBy("sls_prd_key").agg(F.count(F.lit(1)).alias("orders")), "orders-per-product")
+    for side in ("a", "b"):
+        pairs = lookup_join(pairs, orders.withColumnRenamed("orders", f"orders_{side}"), f"product_{side}",
+                            "sls_prd_key", [f"orders_{side}"])
+    lift = F.col("orders_together").cast("double") * n_orders / (F.col("orders_a").cast("double") * F.col("orders_b"))
+    return pairs.select("product_a", "product_b", "orders_together", "orders_a", "orders_b", lift.alias("lift"))

@@ -29,6 +29,8 @@ from strata.plans.silver import (
     PRODUCT_LINE,
     DEFAULT_AS_OF,
 )
+from strata.session import stored
+from strata.sources.tables import finished
 
 # Oldest plausible birthdate, and the range of plausible yyyymmdd integers.
 OLDEST_BIRTHDATE = dt.date(1924, 1, 1)
@@ -317,20 +319,15 @@ def dq_suite_silver(bronze: Mapping[str, DataFrame], silver: Mapping[str, DataFr
     for col in ["cst_key", "cst_firstname", "cst_lastname", "cst_marital_status", "cst_gndr"]:
         rule = q.is_padded(F.col(col), empty_counts=True)
         padded_cust = rule if padded_cust is None else padded_cust | rule
-    reconcile = dq_reconcile_counts(bronze, silver)
+    reconcile = finished(dq_reconcile_counts(bronze, silver))  # one row per table
 
     def reconciled(table: str) -> DataFrame:
         return reconcile.where(F.col("table") == table).select(
             F.lit("row_count_not_increased").alias("check"),
             F.when(F.col("difference") < 0, -F.col("difference")).otherwise(0).alias("violations"))
 
-    # Sales lines whose product or customer key is NULL or resolves to nothing.
-    unresolved = (s.join(p.select(F.col("prd_key").alias("_p")).distinct(),
-                         F.col("sls_prd_key") == F.col("_p"), "left")
-                   .join(c.select(F.col("cst_id").alias("_c")),
-                         F.col("sls_cust_id") == F.col("_c"), "left")
-                   .where(F.col("_p").isNull() | F.col("_c").isNull()))
-    missing = dq_missing_references(silver)
+    # Keys that resolve to nothing, each with its lines: counted once for three checks.
+    missing = stored(dq_missing_references(silver), "missing-references")
     cust_rules = q.rule_counts(c, {
         "null_ids": F.col("cst_id").isNull(),
         "padded_text": padded_cust,
@@ -378,7 +375,6 @@ def dq_suite_silver(bronze: Mapping[str, DataFrame], silver: Mapping[str, DataFr
                            "left_anti")
     rows = [
         ("", "crm_cust_info", cust_rules),
-        ("", "crm_cust_info", _count("sales_keys_unresolved", unresolved)),
         ("", "crm_cust_info", _count("duplicate_ids", q.duplicate_keys(c, "cst_id"))),
         ("", "crm_cust_info", _count("superseded_ids", q.superseded_rows(
             c, ["cst_id"], latest_first_order("cst_create_date")))),
@@ -387,6 +383,9 @@ def dq_suite_silver(bronze: Mapping[str, DataFrame], silver: Mapping[str, DataFr
         ("", "crm_prd_info", _count("duplicate_or_null_ids", q.duplicate_keys(p, "prd_id"))),
         ("", "crm_prd_info", reconciled("crm_prd_info")),
         ("", "crm_sales_details", sls_rules),
+        ("", "crm_sales_details", missing.agg(
+            F.coalesce(F.sum("line_count"), F.lit(0)).alias("violations")).select(
+            F.lit("lines_with_missing_keys").alias("check"), "violations")),
         ("", "crm_sales_details", missing.where(F.col("reference") == "product").agg(
             F.count(F.lit(1)).alias("violations")).select(
             F.lit("missing_products").alias("check"), "violations")),

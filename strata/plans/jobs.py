@@ -1,21 +1,17 @@
 """Layer load jobs: bronze, silver, gold, and the full refresh.
 
-Every job replaces whole tables (see ``sources.tables``) and reports row
-counts read back from what it wrote, so the report always describes the
-stored tables. Check suites run after each layer and their summaries are
-written under ``<root>/checks``; findings are reported and never stop a load.
-A failure (an unreadable extract, a value that does not fit its type) raises
-and stops the job, and with it the refresh, at that layer. Rerunning from the
-start, or from the failed layer, rewrites every table of that layer and
-later ones, so the warehouse ends as one clean run leaves it.
-
-Layout under the warehouse root::
-
-    bronze/<extract>   silver/<extract>   gold/<table>   checks/<suite>
+Every job writes a complete new run of its layer (see ``sources.tables``), with
+the findings of the layer's checks beside the tables, and switches readers to it
+last. Findings never stop a load. A failure (a changed extract, a value that
+does not fit its type) raises, and leaves the layer at its last complete run;
+rerunning from the start or from the failed layer gives what one clean run does.
+What a job returns is finished and does not depend on later loads.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,17 +22,17 @@ from strata.plans.gold import GOLD_TABLES, Star, build_star
 from strata.plans.silver import LoadParams, build_silver
 from strata.sources.extracts import read_extracts
 from strata.sources.schemas import GOLD, SILVER, SOURCES, TEXT_WIDTH
-from strata.sources.tables import full_refresh, publish_views, read_table
+from strata.sources.tables import finished, make_current, new_run, publish, read_table, write_tables
+
+REPORTS = ("report_customers", "report_products")
+#: The table of check findings of each layer.
+SUITES = {"bronze": "dq_suite_bronze", "silver": "dq_suite_silver", "gold": "dq_suite_gold"}
 
 
 def _read_layer(spark: SparkSession, root: str, layer: str, schemas: dict) -> dict[str, DataFrame]:
     return {t: read_table(spark, root, layer, t, s) for t, s in schemas.items()}
 
 
-def _write_checks(df: DataFrame, root: str, suite: str) -> None:
-    full_refresh(df, root, "checks", suite)
-
-
 def long_value_rows(df: DataFrame, width: int = TEXT_WIDTH) -> Column:
     """Count of rows holding a text value longer than ``width`` characters."""
     text = [f.name for f in df.schema.fields if f.dataType.simpleString() == "string"]
@@ -51,56 +47,54 @@ def load_bronze(spark: SparkSession, source_dir: str, root: str, fmt: str = "par
                 ) -> DataFrame:
     """Load the six extracts untransformed into bronze tables.
 
-    Each extract is read with its declared schema (a value that does not fit
-    fails the load) and written whole. Output: ``(table, row_count,
-    long_value_rows)``; values wider than the sources declare are loaded,
-    and counted.
+    Each extract must have its declared columns and types (a difference, or a
+    value that does not fit, fails the load) and is written whole. Output:
+    ``(table, row_count, long_value_rows)``; values wider than the sources
+    declare are loaded, and counted.
     """
-    for name, frame in read_extracts(spark, source_dir, fmt).items():
-        full_refresh(frame, root, "bronze", name, SOURCES[name])
-    bronze = _read_layer(spark, root, "bronze", SOURCES)
-    frames = [df.agg(F.count(F.lit(1)).alias("row_count"),
-                     long_value_rows(df).cast("bigint").alias("long_value_rows"))
-                .select(F.lit(name).alias("table"), "row_count", "long_value_rows")
-              for name, df in bronze.items()]
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    _write_checks(checks.dq_suite_bronze(bronze), root, "dq_suite_bronze")
+    run = new_run()
+    bronze = write_tables(read_extracts(spark, source_dir, fmt), root, "bronze", run, SOURCES)
+    write_tables({SUITES["bronze"]: checks.dq_suite_bronze(bronze)}, root, "bronze", run)
+    out = finished(reduce(DataFrame.unionByName, [
+        df.agg(F.count(F.lit(1)).alias("row_count"),
+               long_value_rows(df).cast("bigint").alias("long_value_rows"))
+        .select(F.lit(name).alias("table"), "row_count", "long_value_rows")
+        for name, df in bronze.items()]))
+    make_current(spark, root, "bronze", run)
     return out
 
 
 def load_silver(spark: SparkSession, root: str, params: LoadParams = LoadParams()) -> DataFrame:
     """Cleanse the bronze tables into silver tables, stamped with the load
     time, then run the silver checks. Output: ``(table, row_count)``."""
-    bronze = _read_layer(spark, root, "bronze", SOURCES)
-    for name, frame in build_silver(bronze, params).items():
-        full_refresh(frame, root, "silver", name, SILVER[name])
-    silver = _read_layer(spark, root, "silver", SILVER)
-    _write_checks(checks.dq_suite_silver(bronze, silver, params.as_of), root, "dq_suite_silver")
-    return row_counts(silver)
+    bronze, run = _read_layer(spark, root, "bronze", SOURCES), new_run()
+    silver = write_tables(build_silver(bronze, params), root, "silver", run, SILVER)
+    write_tables({SUITES["silver"]: checks.dq_suite_silver(bronze, silver, params.as_of)}, root, "silver", run)
+    out = finished(row_counts(silver))
+    make_current(spark, root, "silver", run)
+    return out
 
 
 def load_gold(spark: SparkSession, root: str, params: LoadParams = LoadParams()) -> DataFrame:
-    """Build the dimensions and the fact from silver in one run, write them,
-    check them, and publish the star and the reports as session views.
+    """Build the dimensions, the fact and the two reports from silver in one
+    run, write and check them, and make all five known by name.
 
     The join fan-out check runs on silver before anything is published.
-    Output: ``(table, row_count)`` for the three gold tables.
+    Output: ``(table, row_count)`` for the dimensions and the fact.
     """
-    silver = _read_layer(spark, root, "silver", SILVER)
-    _write_checks(checks.dq_join_fanout(silver), root, "dq_join_fanout")
+    silver, run = _read_layer(spark, root, "silver", SILVER), new_run()
+    write_tables({"dq_join_fanout": checks.dq_join_fanout(silver)}, root, "gold", run)
     built = build_star(silver)
-    for name, frame in built.tables().items():
-        full_refresh(frame, root, "gold", name, GOLD[name])
-    gold = _read_layer(spark, root, "gold", GOLD)
-    stored = Star(Keyed(gold["dim_customers"], built.customers.rows),
-                  Keyed(gold["dim_products"], built.products.rows), gold["fact_sales"])
-    _write_checks(checks.dq_suite_gold(silver, stored), root, "dq_suite_gold")
-    publish_views({**gold,
-                   "report_customers": reports.report_customers(stored, params.as_of),
-                   "report_products": reports.report_products(stored, params.as_of)})
-    return row_counts({name: gold[name] for name in GOLD_TABLES})
+    gold = write_tables(built.tables(), root, "gold", run, GOLD)
+    star = Star(Keyed(gold["dim_customers"], built.customers.rows),
+                Keyed(gold["dim_products"], built.products.rows), gold["fact_sales"])
+    write_tables({"report_customers": reports.report_customers(star, params.as_of),
+                  "report_products": reports.report_products(star, params.as_of),
+                  SUITES["gold"]: checks.dq_suite_gold(silver, star)}, root, "gold", run)
+    out = finished(row_counts({name: gold[name] for name in GOLD_TABLES}))
+    make_current(spark, root, "gold", run)
+    publish(spark, root, "gold", run, [*GOLD_TABLES, *REPORTS])
+    return out
 
 
 def refresh_warehouse(spark: SparkSession, source_dir: str, root: str,
@@ -109,23 +103,51 @@ def refresh_warehouse(spark: SparkSession, source_dir: str, root: str,
     """Run the bronze, silver and gold loads in order as one full refresh.
 
     ``start_at`` resumes a stopped refresh at a layer. Output: ``(layer,
-    table, row_count)`` for every written table, computed as each layer
-    completes.
+    table, row_count)`` for every table of the warehouse.
     """
-    layers = ["bronze", "silver", "gold"]
-    if start_at not in layers:
+    steps = {"bronze": lambda: load_bronze(spark, source_dir, root, fmt),
+             "silver": lambda: load_silver(spark, root, params),
+             "gold": lambda: load_gold(spark, root, params)}
+    if start_at not in steps:
         raise ValueError(f"unknown layer {start_at!r}")
-    steps = layers[layers.index(start_at):]
-    if "bronze" in steps:
-        load_bronze(spark, source_dir, root, fmt)
-    if "silver" in steps:
-        load_silver(spark, root, params)
-    if "gold" in steps:
-        load_gold(spark, root, params)
-    reports_ = [row_counts(_read_layer(spark, root, layer, schemas))
-                .select(F.lit(layer).alias("layer"), "table", "row_count")
-                for layer, schemas in (("bronze", SOURCES), ("silver", SILVER), ("gold", GOLD))]
-    out = reports_[0]
-    for r in reports_[1:]:
-        out = out.unionByName(r)
-    return out
+    schemas = {"bronze": SOURCES, "silver": SILVER, "gold": GOLD}
+    started, counts = False, []
+    for layer, load in steps.items():
+        started = started or layer == start_at
+        rows = load() if started else row_counts(_read_layer(spark, root, layer, schemas[layer]))
+        counts.append(rows.select(F.lit(layer).alias("layer"), "table", "row_count"))
+    return finished(reduce(DataFrame.unionByName, counts))
+
+
+def stored_reports(spark: SparkSession, root: str) -> DataFrame:
+    """The stored reports with their rows and total sales."""
+    return finished(reduce(DataFrame.unionByName, [
+        read_table(spark, root, "gold", name).agg(
+            F.count(F.lit(1)).alias("row_count"), F.sum("total_sales").cast("bigint").alias("total_sales"))
+        .select(F.lit(name).alias("report"), "row_count", "total_sales") for name in REPORTS]))
+
+
+def load_findings(spark: SparkSession, root: str) -> DataFrame:
+    """What the checks of the current run of each layer found."""
+    return finished(reduce(DataFrame.unionByName, [
+        read_table(spark, root, layer, suite)
+        .select(F.lit(layer).alias("layer"), "check", "table", "violations", "passed")
+        for layer, suite in SUITES.items()]))
+
+
+def bronze_contents(spark: SparkSession, root: str) -> DataFrame:
+    """What the bronze tables hold: rows, NULLs, empty texts and characters of text."""
+    def counts(name: str) -> DataFrame:
+        df = read_table(spark, root, "bronze", name, SOURCES[name])
+        text = [F.col(f.name) for f in df.schema.fields if f.dataType.simpleString() == "string"]
+
+        def total(values: list[Column]) -> Column:
+            return F.coalesce(F.sum(reduce(Column.__add__, values, F.lit(0))), F.lit(0)).cast("bigint")
+
+        return df.agg(F.count(F.lit(1)).alias("row_count"),
+                      total([F.col(c).isNull().cast("int") for c in df.columns]).alias("null_values"),
+                      total([F.coalesce((c == "").cast("int"), F.lit(0)) for c in text]).alias("empty_texts"),
+                      total([F.coalesce(F.length(c), F.lit(0)) for c in text]).alias("text_characters")).select(
+            F.lit(name).alias("table"), "row_count", "null_values", "empty_texts", "text_characters")
+
+    return finished(reduce(DataFrame.unionByName, map(counts, SOURCES)))

@@ -3,15 +3,9 @@
 from strata.sources.csv import ingest_csv
 from strata.sources.extracts import read_extract, read_extracts
 from strata.sources.schemas import GOLD, SILVER, SOURCES
-from strata.sources.tables import (
-    full_refresh,
-    publish_views,
-    read_table,
-    stamp_load_time,
-    table_path,
-)
+from strata.sources.tables import current_run, read_table, write_tables
 
 __all__ = [
-    "GOLD", "SILVER", "SOURCES", "full_refresh", "ingest_csv", "publish_views",
-    "read_extract", "read_extracts", "read_table", "stamp_load_time", "table_path",
+    "GOLD", "SILVER", "SOURCES", "current_run", "ingest_csv", "read_extract", "read_extracts",
+    "read_table", "write_tables",
 ]

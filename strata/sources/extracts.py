@@ -22,16 +22,20 @@ def read_extract(spark: SparkSession, folder: str, name: str,
                  fmt: str = "parquet") -> DataFrame:
     """Read one extract with its declared schema.
 
-    Parquet files are read with the declared schema, which Spark checks
-    against each file's own schema. CSV files bind columns by position and
-    fail on a value that does not fit its type (see ``ingest_csv``).
+    A Parquet extract must have exactly the declared columns and types, in any
+    order. CSV files bind columns by position and fail on a value that does not
+    fit its type or a row of another length (see ``ingest_csv``).
     """
     schema = SOURCES[name]
     path = extract_path(folder, name, fmt)
     if fmt == "parquet":
-        return spark.read.schema(schema).parquet(path)
+        found = spark.read.parquet(path)
+        changed = set(found.dtypes) ^ {(f.name, f.dataType.simpleString()) for f in schema.fields}
+        if changed:
+            raise ValueError(f"columns of {path} differ from the declared ones: {sorted(changed)}")
+        return found.select(schema.names)
     if fmt == "csv":
-        return ingest_csv(spark, path, schema)
+        return ingest_csv(spark, path, schema, multi_line=True)
     raise ValueError(f"unknown extract format {fmt!r}")
 
 

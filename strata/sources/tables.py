@@ -1,29 +1,43 @@
-"""Layer tables on storage: full-refresh writes, reads and named views.
+"""Layer tables on storage: full-refresh runs, reads and named tables.
 
-Each layer is a folder under a warehouse root (``<root>/<layer>/<table>``)
-holding Parquet files. A load replaces a table's contents as a whole with
-Spark's overwrite save mode: task output is committed only when the whole
-write succeeds, so a table never mixes rows of two runs, and rerunning a
-failed load leaves the same table as one clean run.
+A layer is a folder under a warehouse root. Each load writes all of the layer's
+tables to a new folder of its own and then adds one line to the layer's
+``current`` marker table, so readers see either the whole old run or the whole
+new one, and a load that stopped halfway changes nothing::
+
+    <root>/<layer>/<run>/<table>      <root>/<layer>/current
+
+Results read from an earlier run stay valid, because its files stay where they
+are; removing old runs is left to the storage's own retention rules.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
+from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-# Data layers, and the folder holding check-suite summaries.
-LAYERS = ("bronze", "silver", "gold", "checks")
+LAYERS = ("bronze", "silver", "gold", "quarantine")
+#: Tables of a layer that are written at the same time.
+WRITERS = 4
+
+
+def new_run() -> str:
+    """A name for a load; later loads have larger names."""
+    return f"{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
 
 
-def table_path(root: str, layer: str, table: str) -> str:
-    """Location of a layer table under a warehouse root."""
+def table_path(root: str, layer: str, run: str, table: str) -> str:
+    """Location of a layer table of one run."""
     if layer not in LAYERS:
         raise ValueError(f"unknown layer {layer!r}")
-    return f"{root.rstrip('/')}/{layer}/{table}"
+    return f"{root.rstrip('/')}/{layer}/{run}/{table}"
 
 
 def conform(df: DataFrame, schema: StructType) -> DataFrame:
@@ -34,40 +48,64 @@ def conform(df: DataFrame, schema: StructType) -> DataFrame:
     return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
-def full_refresh(df: DataFrame, root: str, layer: str, table: str,
-                 schema: StructType | None = None) -> str:
-    """Replace a layer table's contents with ``df`` and return its location."""
-    if schema is not None:
-        df = conform(df, schema)
-    path = table_path(root, layer, table)
-    df.write.mode("overwrite").parquet(path)
-    return path
+def write_tables(frames: Mapping[str, DataFrame], root: str, layer: str, run: str,
+                 schemas: Mapping[str, StructType] | None = None) -> dict[str, DataFrame]:
+    """Write tables of a run, several at a time, and return them as stored."""
+    def write(name: str) -> DataFrame:
+        df = conform(frames[name], schemas[name]) if schemas else frames[name]
+        path = table_path(root, layer, run, name)
+        df.write.parquet(path)
+        return df.sparkSession.read.schema(df.schema).parquet(path)
+
+    with ThreadPoolExecutor(WRITERS) as pool:
+        return dict(zip(frames, pool.map(inheritable_thread_target(write), frames)))
+
+
+def make_current(spark: SparkSession, root: str, layer: str, run: str) -> None:
+    """From now on, readers of the layer get this run."""
+    spark.range(1).select(F.lit(run).alias("run")).coalesce(1).write.mode("append").json(
+        f"{root.rstrip('/')}/{layer}/current")
+
+
+def current_run(spark: SparkSession, root: str, layer: str) -> str:
+    """The run that readers of a layer get."""
+    run = spark.read.schema("run string").json(f"{root.rstrip('/')}/{layer}/current").agg(F.max("run")).first()[0]
+    if run is None:
+        raise ValueError(f"layer {layer!r} has no finished load under {root}")
+    return run
 
 
 def read_table(spark: SparkSession, root: str, layer: str, table: str,
                schema: StructType | None = None) -> DataFrame:
-    """Read a layer table, with its declared schema when given."""
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(table_path(root, layer, table))
+    """Read a table of the layer's current run, with lines appended since."""
+    return read_files(spark, table_path(root, layer, current_run(spark, root, layer), table), schema)
 
 
-def stamp_load_time(df: DataFrame, loaded_at: dt.datetime | None = None,
-                    name: str = "dwh_create_date") -> DataFrame:
-    """Add the load timestamp column; the current local time when not given."""
-    return df.withColumn(name, load_time(loaded_at))
+def read_files(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+    """Read a table's files, those in folders below it included."""
+    reader = spark.read.option("recursiveFileLookup", True)
+    return (reader.schema(schema) if schema is not None else reader).parquet(path)
 
 
 def load_time(loaded_at: dt.datetime | None) -> Column:
-    """The load timestamp as a ``timestamp_ntz`` literal."""
+    """The load timestamp as a ``timestamp_ntz`` literal; the current local time when not given."""
     if loaded_at is None:
         return F.localtimestamp()
     return F.lit(loaded_at.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
-def publish_views(frames: dict[str, DataFrame]) -> list[str]:
-    """Expose DataFrames to SQL users under their names (session views)."""
-    for name, frame in frames.items():
-        frame.createOrReplaceTempView(name)
-    return sorted(frames)
+def publish(spark: SparkSession, root: str, layer: str, run: str, tables: list[str]) -> None:
+    """Make tables of a run known by name in the current database, for all sessions of its catalog.
+
+    A name that is known already is pointed to the new files.
+    """
+    for name in tables:
+        path = table_path(root, layer, run, name).replace("'", "\\'")
+        spark.sql(f"CREATE TABLE IF NOT EXISTS `{name}` USING parquet LOCATION '{path}'")
+        spark.sql(f"ALTER TABLE `{name}` SET LOCATION '{path}'")
+        spark.catalog.refreshTable(name)
+
+
+def finished(df: DataFrame) -> DataFrame:
+    """A small result (one row per table or check), computed now and kept in memory."""
+    return df.sparkSession.createDataFrame(df.collect(), df.schema)

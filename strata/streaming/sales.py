@@ -3,11 +3,11 @@
 Sales-line extracts land as files in a folder. Two streaming jobs read them:
 
 - ``stream_silver_sales`` cleanses each arriving line with exactly the silver
-  rules and appends it to the silver sales table. The file source records
-  which files each micro-batch read, and the file sink commits a batch's
-  output in its metadata log only once; together with the checkpoint this
-  makes every line land exactly once, however often the job is stopped and
-  restarted.
+  rules and appends it to the silver sales table, beside the lines that a
+  batch load put there. The checkpoint records which files each micro-batch
+  read, and a batch has a folder of its own below the table, which a replay
+  replaces as a whole; so every line lands exactly once, however often the job
+  is stopped and restarted.
 - ``stream_monthly_sales`` keeps monthly totals of the cleansed lines. It
   uses no watermark on purpose: a line dated two years back still counts in
   its own month. The state is one row per calendar month, so it stays small
@@ -21,6 +21,8 @@ trigger) turns it into a continuous load.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -29,14 +31,12 @@ from strata.plans.silver import LoadParams, silver_sales_columns
 from strata.sources.schemas import CRM_SALES_DETAILS
 
 
-def read_sales_stream(spark: SparkSession, landing_dir: str, fmt: str = "parquet",
+def read_sales_stream(spark: SparkSession, landing_dir: str,
                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Sales-line files arriving in ``landing_dir``, with the declared schema."""
-    reader = spark.readStream.schema(CRM_SALES_DETAILS).format(fmt)
+    reader = spark.readStream.schema(CRM_SALES_DETAILS).format("parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if fmt == "csv":
-        reader = reader.option("header", True)
     return reader.load(landing_dir)
 
 
@@ -51,15 +51,22 @@ def stream_silver_sales(spark: SparkSession, landing_dir: str, silver_path: str,
                         max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Append cleansed sales lines to the silver sales table at ``silver_path``.
 
+    Read the table with ``read_table`` or ``read_files``, which include the
+    appended folders.
+
     Returns the started query; with ``available_now`` it stops by itself once
     every file that has arrived is processed.
     """
     cleansed = cleanse_sales_stream(
         read_sales_stream(spark, landing_dir, max_files_per_trigger=max_files_per_trigger), params)
-    writer = (cleansed.writeStream.format("parquet").outputMode("append")
-              .option("checkpointLocation", checkpoint))
+    stream = hashlib.sha1(checkpoint.rstrip("/").encode()).hexdigest()[:12]
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{silver_path}/appended/{stream}-{batch_id}")
+
+    writer = cleansed.writeStream.foreachBatch(append).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start(silver_path)
+    return writer.start()
 
 
 def monthly_totals(cleansed: DataFrame) -> DataFrame:

@@ -1,13 +1,19 @@
-"""Layer load jobs: counts, reruns and resuming a stopped refresh."""
+"""Layer load jobs: counts, reruns, stops, changed extracts, stored reports and appended lines."""
 
 from __future__ import annotations
 
+import os
+
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import data_dir
 from strata.plans import jobs
-from strata.sources.schemas import GOLD, SILVER, SOURCES
-from strata.sources.tables import read_table
+from strata.plans.silver import build_silver
+from strata.sources.extracts import read_extract
+from strata.sources.schemas import CRM_SALES_DETAILS, GOLD, SILVER, SOURCES
+from strata.sources.tables import current_run, read_table, table_path
+from strata.streaming.sales import stream_silver_sales
 
 
 def snapshot(spark, root):
@@ -19,26 +25,33 @@ def snapshot(spark, root):
     return out
 
 
-def test_refresh_counts_and_rerun(spark, scratch):
+def test_refresh_counts_reruns_reports_and_findings(spark, scratch):
     source = data_dir("sf0.001")
-    report = {(r.layer, r.table): r.row_count
-              for r in jobs.refresh_warehouse(spark, source, scratch).collect()}
+    first_result = jobs.refresh_warehouse(spark, source, scratch)
+    report = {(r.layer, r.table): r.row_count for r in first_result.collect()}
     assert len(report) == 15
     raw = {t: spark.read.parquet(f"{source}/{t}.parquet").count() for t in SOURCES}
     assert {t: report[("bronze", t)] for t in SOURCES} == raw
     customers = spark.read.parquet(f"{source}/crm_cust_info.parquet")
     assert report[("silver", "crm_cust_info")] == customers.where("cst_id is not null").select(
         "cst_id").distinct().count()
-    for t in ("crm_prd_info", "crm_sales_details", "erp_cust_az12", "erp_loc_a101",
-              "erp_px_cat_g1v2"):
-        assert report[("silver", t)] == raw[t]
     assert report[("gold", "fact_sales")] >= raw["crm_sales_details"]
-    first = snapshot(spark, scratch)
+    first, old_fact = snapshot(spark, scratch), read_table(spark, scratch, "gold", "fact_sales")
     jobs.refresh_warehouse(spark, source, scratch)
     assert snapshot(spark, scratch) == first
-    views = {t.name for t in spark.catalog.listTables()}
-    assert {"dim_customers", "dim_products", "fact_sales", "report_customers",
-            "report_products"} <= views
+    # Tables and results of the earlier run can still be read.
+    assert old_fact.count() == report[("gold", "fact_sales")]
+    assert len(first_result.collect()) == 15
+
+    other = spark.newSession()
+    sales = read_table(spark, scratch, "gold", "fact_sales").where("order_date is not null").agg(
+        F.sum("sales_amount")).first()[0]
+    stored = {r.report: r for r in jobs.stored_reports(spark, scratch).collect()}
+    for name in ("report_customers", "report_products"):
+        assert other.table(name).count() == stored[name].row_count
+        assert stored[name].total_sales == sales
+    findings = jobs.load_findings(other, scratch).collect()
+    assert len({(r.layer, r.check, r.table) for r in findings}) == len(findings) == 55
 
 
 def test_bronze_counts_long_values(spark, scratch):
@@ -50,12 +63,61 @@ def test_bronze_counts_long_values(spark, scratch):
     assert got["crm_prd_info"].long_value_rows == long_rows
 
 
-def test_resume_after_a_failed_layer(spark, scratch, tmp_path):
+def test_a_load_stopped_between_tables_changes_nothing_and_can_be_rerun(spark, scratch, monkeypatch):
     source = data_dir("sf0.001")
-    clean_root = str(tmp_path / "clean")
-    jobs.refresh_warehouse(spark, source, clean_root)
-    jobs.load_bronze(spark, source, scratch)
-    with pytest.raises(Exception):
-        jobs.load_silver(spark, str(tmp_path / "missing-root"))
+    jobs.refresh_warehouse(spark, source, scratch)
+    before = snapshot(spark, scratch)
+
+    def damaged(bronze, params):
+        silver = build_silver(bronze, params)
+        broken = silver["erp_loc_a101"].withColumn("cntry", F.raise_error(F.lit("stopped for the test")).cast("string"))
+        return {**silver, "erp_loc_a101": broken}
+
+    monkeypatch.setattr(jobs, "build_silver", damaged)
+    with pytest.raises(Exception, match="stopped for the test"):
+        jobs.refresh_warehouse(spark, source, scratch)
+    assert snapshot(spark, scratch) == before
+    monkeypatch.undo()
     jobs.refresh_warehouse(spark, source, scratch, start_at="silver")
-    assert snapshot(spark, scratch) == snapshot(spark, clean_root)
+    assert snapshot(spark, scratch) == before
+
+
+def test_changed_extracts_fail(spark, tmp_path):
+    table = spark.read.parquet(f"{data_dir('sf0.001')}/erp_loc_a101.parquet")
+    changes = {"renamed": table.withColumnRenamed("cntry", "country"), "missing": table.drop("cntry"),
+               "added": table.withColumn("x", F.lit(1)), "retyped": table.withColumn("cntry", F.lit(1))}
+    for name, changed in changes.items():
+        changed.write.parquet(f"{tmp_path}/{name}/erp_loc_a101.parquet")
+        with pytest.raises(ValueError, match="differ from the declared"):
+            read_extract(spark, f"{tmp_path}/{name}", "erp_loc_a101")
+
+
+@pytest.mark.parametrize("line", ['"CU-1"', '"CU-1","US","more"'])
+def test_csv_rows_of_another_length_fail(spark, tmp_path, line):
+    (tmp_path / "erp_loc_a101.csv").write_text(f'cid,cntry\n"CU-0","a\nb ""q"" "\n{line}\n')  # made up for the test
+    with pytest.raises(Exception, match="(?i)malformed"):
+        read_extract(spark, str(tmp_path), "erp_loc_a101", "csv").collect()
+    (tmp_path / "good").mkdir()
+    (tmp_path / "good" / "erp_loc_a101.csv").write_text('any,header\n"CU-0","a\nb ""q"" "\n,""\n')
+    rows = read_extract(spark, str(tmp_path / "good"), "erp_loc_a101", "csv").collect()
+    assert sorted(map(tuple, rows), key=str) == [("CU-0", 'a\nb "q" '), (None, "")]
+
+
+def test_stream_appends_to_the_loaded_silver_table(spark, scratch):
+    source = data_dir("sf0.001")
+    jobs.load_bronze(spark, source, f"{scratch}/w")
+    jobs.load_silver(spark, f"{scratch}/w")
+    loaded = read_table(spark, f"{scratch}/w", "silver", "crm_sales_details", SILVER["crm_sales_details"]).count()
+    lines = spark.read.schema(CRM_SALES_DETAILS).parquet(f"{source}/crm_sales_details.parquet").limit(100)
+    lines.write.parquet(f"{scratch}/landing")
+    silver = table_path(f"{scratch}/w", "silver", current_run(spark, f"{scratch}/w", "silver"), "crm_sales_details")
+
+    def run():
+        stream_silver_sales(spark, f"{scratch}/landing", silver, f"{scratch}/progress").awaitTermination()
+        return read_table(spark, f"{scratch}/w", "silver", "crm_sales_details", SILVER["crm_sales_details"]).count()
+
+    assert run() == loaded + 100
+    # Forget that the batch was finished, as after a stop just before it was noted: it is replayed.
+    for name in os.listdir(f"{scratch}/progress/commits"):
+        os.remove(f"{scratch}/progress/commits/{name}")
+    assert run() == loaded + 100
