@@ -389,13 +389,13 @@ def revenue_by_product_line(star: Star) -> DataFrame:
 def country_category_yearly(star: Star) -> DataFrame:
     """Sales and orders per customer country, product category and order year,
     with each cell's share of its year."""
-    f = dated(star.fact)
-    cells = f.groupBy(F.year("order_date").alias("date_year"), "customer_key",
-                      "product_key", "order_number").agg(F.sum("sales_amount").alias("s"))
-    named = attach(attach(cells, star.customers, "customer_key", ["country"]),
+    named = attach(attach(dated(star.fact), star.customers, "customer_key", ["country"]),
                    star.products, "product_key", ["category"])
-    grouped = named.groupBy("country", "category", "date_year").agg(
-        _sum("s").alias("total_sales"), F.countDistinct("order_number").alias("total_orders"))
+    # One row per order in a cell, so that orders are counted without a distinct count.
+    orders = named.groupBy("country", "category", F.year("order_date").alias("date_year"), "order_number").agg(
+        F.sum("sales_amount").alias("s"))
+    grouped = orders.groupBy("country", "category", "date_year").agg(
+        _sum("s").alias("total_sales"), F.count("order_number").alias("total_orders"))
     year_total = F.sum("total_sales").over(Window.partitionBy("date_year"))
     return (grouped.withColumn("share_of_year", ratio("total_sales", year_total, 2, times=100))
             .select("country", "category", F.col("date_year").cast("int"), "total_sales",

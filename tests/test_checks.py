@@ -6,6 +6,7 @@ import datetime as dt
 
 from conftest import data_dir
 from strata.plans import checks
+from strata.plans.quarantine import sales_quarantine
 from strata.plans.silver import build_silver
 from strata.plans.warehouse import Warehouse
 from strata.sources.schemas import SOURCES
@@ -99,3 +100,47 @@ def test_suites_on_the_odd_tables(spark):
                          "gender_domain", "orphan_sales"}
     assert gold["gender_conflicts"].passed
     assert gold["gender_domain"].violations == 0
+
+
+def test_lists_of_findings_on_rows_worked_out_by_hand(spark):
+    rows = dict(CLEAN)
+    rows["crm_cust_info"] = [
+        (1, "CU1", "Ann", "Lee", "M", "F", D(2020, 1, 1)), (2, "CU2", "Bo", "Li", "M", None, D(2020, 1, 1)),
+        (3, "CU3", "Cy", "Lo", None, None, D(2020, 1, 1)), (3, "CU3", "Cy", "Lo", None, None, D(2020, 1, 1)),
+        (4, "CU4", "Di", "Lu", "m ", "F", D(2020, 1, 1))]
+    rows["erp_cust_az12"] = [
+        ("NASCU1", D(1980, 1, 1), "Male"), ("CU2", None, "Male"), ("CU3", None, None), ("CU4", None, "F"),
+        ("NASNASX1", None, None), ("NASNASX1", None, None), ("nasX2", None, None)]
+    repaired = ("SO2", "X-1", 1, 20210101, 20210105, 20210110, None, 2, 10)
+    hopeless = ("SO3", "X-1", 1, 20210101, 20210105, 20210110, None, 3, None)
+    unknown = ("SO4", "x-1", 99, 0, 20210105, 20210110, 20, 2, 10)
+    early = ("SO5", "X-1", 4, 20210110, 20210105, 20210112, 20, 2, 10)
+    rows["crm_sales_details"] = CLEAN["crm_sales_details"] * 2 + [repaired, repaired, hopeless, unknown, unknown, early]
+    bronze = bronze_from(spark, **rows)
+    silver = build_silver(bronze)
+
+    def found(df):
+        return sorted(map(tuple, df.collect()), key=repr)
+
+    values = {tuple(r) for r in checks.dq_domain_values(bronze).collect()}
+    assert {v for v in values if v[1] in ("cst_gndr", "cst_marital_status")} == {
+        ("crm_cust_info", "cst_gndr", "F", 2), ("crm_cust_info", "cst_gndr", None, 3),
+        ("crm_cust_info", "cst_marital_status", "M", 2), ("crm_cust_info", "cst_marital_status", "m ", 1),
+        ("crm_cust_info", "cst_marital_status", None, 2)}
+    assert found(checks.dq_measure_consistency(bronze, silver)) == [
+        ("bronze", None, 2, 10), ("bronze", None, 3, None), ("silver", None, 3, None)]
+    assert found(checks.dq_load_counts(bronze)) == [
+        ("crm_cust_info", 5), ("crm_prd_info", 1), ("crm_sales_details", 8), ("erp_cust_az12", 7),
+        ("erp_loc_a101", 1), ("erp_px_cat_g1v2", 1)]
+    assert [tuple(r) for r in checks.dq_source_conflicts(silver).collect()] == [
+        ("Female", "Male", "Female"), ("Not Defined", "Male", "Male")]
+    assert found(checks.dq_key_format(silver)) == [("erp_cust_az12", "NASX1", 2)]
+    lines = sales_quarantine(silver["crm_sales_details"], Warehouse(bronze).star)
+    assert sorted((r.sls_ord_num, r.reason) for r in lines.collect()) == sorted([
+        ("SO3", "amount_invalid"), ("SO3", "price_invalid"), ("SO5", "ship_before_order"),
+        *[("SO4", reason) for reason in ("order_date_missing", "unknown_customer", "unknown_product")] * 2])
+    suite = {(r.check, r.table): r.violations for r in checks.dq_suite_silver(bronze, silver).collect() if r.violations}
+    assert suite == {
+        ("lines_with_missing_keys", "crm_sales_details"): 4, ("missing_products", "crm_sales_details"): 1,
+        ("missing_customers", "crm_sales_details"): 1, ("order_after_ship_or_due", "crm_sales_details"): 1,
+        ("measures_inconsistent", "crm_sales_details"): 1, ("legacy_id_prefix", "erp_cust_az12"): 2}
