@@ -21,13 +21,13 @@ from strata.llm.jobs import rank_file, table
 from strata.llm.labelled import id_fold
 from strata.llm.mixing import mixed
 from strata.llm.simhash import near_duplicates
-from strata.llm.texts import staged
+from strata.session import stored
 from strata.llm.toxicity import learn_toxicity, rate_toxicity
 
 
 def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     """``docs`` but for the rows whose doc_id is among ``dropped``."""
-    dropped = staged(dropped.select(F.col("doc_id").alias("dropped_id")).distinct(), "dropped-documents")
+    dropped = stored(dropped.select(F.col("doc_id").alias("dropped_id")).distinct(), "dropped-documents")
     return docs.join(dropped, docs["doc_id"].eqNullSafe(dropped["dropped_id"]), "left_anti")
 
 
@@ -70,5 +70,5 @@ def run(spark: SparkSession, source_dir: str) -> DataFrame:
     """Apply all stages to ``documents`` in ``source_dir``."""
     docs = table(spark, source_dir, "documents")
     for name, stage in STAGES:
-        docs = staged(stage(spark, docs, source_dir), name.replace(" ", "-"))
+        docs = stored(stage(spark, docs, source_dir), name.replace(" ", "-"))
     return docs

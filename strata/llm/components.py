@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strata.llm.texts import staged
+from strata.session import stored
 
 
 def _with_least(links: DataFrame) -> DataFrame:
@@ -19,21 +19,21 @@ def _with_least(links: DataFrame) -> DataFrame:
     Both sides of the join are stored tables, so that Spark can split the links
     of a node that has very many.
     """
-    least = staged(links.groupBy("a").agg(F.min("b").alias("least")), "least-neighbours")
+    least = stored(links.groupBy("a").agg(F.min("b").alias("least")), "least-neighbours")
     return links.join(least, "a").withColumn("least", F.least("a", "least"))
 
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Tie each node's larger neighbours to its smallest neighbour."""
     both = links.union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    return staged(_with_least(both).where("b > a")
+    return stored(_with_least(both).where("b > a")
                   .select(F.col("b").alias("a"), F.col("least").alias("b")).distinct(), "links")
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Tie each node and its smaller neighbours to the smallest of them."""
     tied = _with_least(links)
-    return staged(tied.select("a", F.col("least").alias("b"))
+    return stored(tied.select("a", F.col("least").alias("b"))
                   .union(tied.select(F.col("b").alias("a"), F.col("least").alias("b")))
                   .where("a <> b").distinct(), "links")
 
@@ -49,7 +49,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     Links have no direction; repeated links and links of a node to itself add
     nothing, and links with a null end are left out. No links, no rows.
     """
-    links = staged(links.where("a <> b")
+    links = stored(links.where("a <> b")
                    .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
                    .distinct(), "links")
     before = _contents(links)

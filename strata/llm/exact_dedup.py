@@ -14,7 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strata.llm.texts import ascii_lower, staged, whole_text
+from strata.llm.texts import ascii_lower, whole_text
+from strata.session import stored
 
 #: Two texts are the same only if digest, length and a second hash all agree.
 IDENTITY = ["digest", "n_bytes", "second_hash"]
@@ -57,7 +58,7 @@ def exact_duplicates(docs: DataFrame, *, fan_in: int = 32,
     empty table gives an empty result.
     """
     text = ascii_lower(whole_text())
-    keyed = staged(
+    keyed = stored(
         docs.select("doc_id", text.alias("text"))
         .select("doc_id", F.unhex(F.sha2("text", 256)).alias("digest"),
                 F.octet_length("text").alias("n_bytes"), F.xxhash64("text").alias("second_hash"),
@@ -70,7 +71,7 @@ def exact_duplicates(docs: DataFrame, *, fan_in: int = 32,
         n_runs, fan_in, keep_largest)
     # Written, so that both sides of the join are dealt out by it and Spark can
     # split the rows of a text with very many copies over several tasks.
-    groups = staged(texts.where("group_size > 1"), "copied-texts")
+    groups = stored(texts.where("group_size > 1"), "copied-texts")
     found = keyed.join(groups, IDENTITY, "left")
     keep_id = F.when(F.col("group_size").isNull(), F.col("doc_id")).otherwise(F.col("keep_id"))
     return found.select(

@@ -26,7 +26,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.llm.components import connected_components
-from strata.llm.texts import LOWER, UPPER, WORD, in_slices, staged
+from strata.llm.texts import LOWER, UPPER, WORD, in_slices
+from strata.session import stored
 
 SEED = 42
 HALF = 32
@@ -132,8 +133,8 @@ def fingerprint_links(prints: DataFrame, crowded: int = 500) -> DataFrame:
     such fingerprints are connected by links. Keys with more than ``crowded``
     entries are handled without comparing pairs; the components are the same.
     """
-    stored = staged(_index(prints.select("f").distinct()), "fingerprint-index")
-    crowds = staged(stored.groupBy("side", "key").count().where(F.col("count") > crowded)
+    stored = stored(_index(prints.select("f").distinct()), "fingerprint-index")
+    crowds = stored(stored.groupBy("side", "key").count().where(F.col("count") > crowded)
                     .select("side", "key"), "crowded-keys")
     looked_up = _lookups(stored)
     if crowds.isEmpty():
@@ -155,15 +156,15 @@ def near_duplicates(docs: DataFrame, *, shingle: int = 3, crowded: int = 500) ->
     like any other. A null doc_id gets its group's component like other rows;
     repeated rows repeat in the result. An empty table gives an empty result.
     """
-    marked = staged(fingerprints(docs, shingle), "fingerprints")
-    firsts = staged(marked.groupBy(F.col("fingerprint").alias("f"))
+    marked = stored(fingerprints(docs, shingle), "fingerprints")
+    firsts = stored(marked.groupBy(F.col("fingerprint").alias("f"))
                     .agg(F.min("doc_id").alias("first_id")), "distinct-fingerprints")
     groups = connected_components(fingerprint_links(firsts, crowded))
     members = firsts.join(groups, firsts.f == groups.node, "left").select(
         "f", "first_id", F.coalesce("component", "f").alias("component"))
-    members = staged(members, "fingerprint-groups")
+    members = stored(members, "fingerprint-groups")
     least = members.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    found = staged(members.join(least, "component").select("f", "component_id"), "fingerprint-components")
+    found = stored(members.join(least, "component").select("f", "component_id"), "fingerprint-components")
     return (marked.join(found, marked.fingerprint == found.f)
             .select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
                     "component_id"))

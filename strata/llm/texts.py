@@ -1,4 +1,4 @@
-"""What the text operators share: words, case folding and written tables."""
+"""What the text operators share: words, case folding and batches of bounded size."""
 
 from __future__ import annotations
 
@@ -6,11 +6,9 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 import pyarrow.compute
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from strata.session import scratch_folder
-
 #: A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -30,19 +28,6 @@ def ascii_lower(text: Column) -> Column:
             .otherwise(F.translate(text, UPPER, LOWER)))
 
 
-def staged(df: DataFrame, purpose: str) -> DataFrame:
-    """Write ``df`` to a new table in the shared checkpoint folder and read it back.
-
-    Later steps then read stored rows: nothing is computed twice, a lost
-    executor costs no recomputation, and Spark knows the table's true size.
-    The table belongs to the checkpoint folder and is cleared with it.
-    """
-    spark: SparkSession = df.sparkSession
-    folder = scratch_folder(spark, purpose)
-    df.write.parquet(folder)
-    return spark.read.schema(df.schema).parquet(folder)
-
-
 def in_slices(batches: Iterator[pa.RecordBatch], text: str = "text",
               most_bytes: int = 4_000_000) -> Iterator[pa.RecordBatch]:
     """Cut Arrow batches so that each holds about ``most_bytes`` of text.

@@ -25,7 +25,8 @@ from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strata.llm.texts import in_slices, staged, whole_text
+from strata.llm.texts import in_slices, whole_text
+from strata.session import stored
 
 DATA, INDEX = "archive/data.warc", "indexes/index.cdxj"
 
@@ -85,7 +86,7 @@ def write_archives(pages: DataFrame, folder: str, *, least_bytes: int = 0,
     that is run again writes another file, and only files listed here count.
     """
     keyed = pages.select("page_id", "url", whole_text("html").alias("html")).withColumn("payload", F.sha2("html", 256))
-    first = staged(keyed.where(F.octet_length("html") >= least_bytes)
+    first = stored(keyed.where(F.octet_length("html") >= least_bytes)
                    .groupBy(F.col("payload").alias("copied"))
                    .agg(F.min("page_id").alias("first_id"), F.count("*").alias("n")).where("n > 1").drop("n"),
                    "copied-payloads")
@@ -102,7 +103,7 @@ def write_archives(pages: DataFrame, folder: str, *, least_bytes: int = 0,
                                (record(i, url, html.encode("utf-8", "surrogatepass"), to, date) for i, url, html, to in rows))
             yield pa.RecordBatch.from_pydict({"path": [f"{folder}/{name}"], "records": pa.array([n], pa.int64())})
 
-    return staged(found.mapInArrow(run, "path string, records bigint"), "archives")
+    return stored(found.mapInArrow(run, "path string, records bigint"), "archives")
 
 
 # --- reading --------------------------------------------------------------------------
