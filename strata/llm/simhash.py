@@ -95,17 +95,17 @@ def _lookups(index: DataFrame) -> DataFrame:
     return index.withColumn("key", F.explode(above))
 
 
-def _pair_links(stored: DataFrame, looked_up: DataFrame) -> DataFrame:
+def _pair_links(index: DataFrame, looked_up: DataFrame) -> DataFrame:
     """Links found by comparing the entries under each key."""
-    rows = stored.withColumn("home", F.lit(True)).union(looked_up.withColumn("home", F.lit(False)))
-    right = stored.select("side", "key", F.col("f").alias("g"))
+    rows = index.withColumn("home", F.lit(True)).union(looked_up.withColumn("home", F.lit(False)))
+    right = index.select("side", "key", F.col("f").alias("g"))
     return (rows.join(right, ["side", "key"])
             .where((~F.col("home") | (F.col("f") < F.col("g")))
                    & (_bits_apart(F.col("f"), F.col("g")) <= MOST_DISTANCE))
             .select(F.col("f").alias("a"), F.col("g").alias("b")))
 
 
-def _crowd_links(stored: DataFrame, looked_up: DataFrame) -> DataFrame:
+def _crowd_links(index: DataFrame, looked_up: DataFrame) -> DataFrame:
     """Links that join the same entries as ``_pair_links`` does, without pairs.
 
     Stored entries (equal halves) are put at every word within two bits of
@@ -118,8 +118,8 @@ def _crowd_links(stored: DataFrame, looked_up: DataFrame) -> DataFrame:
     near = [0, *(1 << i for i in range(HALF))]
     far = [(1 << i) | (1 << j) for i, j in combinations(range(HALF), 2)]
     at = ["side", "key", "word"]
-    put = (stored.select("f", "side", "key", F.lit(True).alias("centre"), _ball(F.col("other"), near).alias("word"))
-           .union(stored.select("f", "side", "key", F.lit(False), _ball(F.col("other"), far)))
+    put = (index.select("f", "side", "key", F.lit(True).alias("centre"), _ball(F.col("other"), near).alias("word"))
+           .union(index.select("f", "side", "key", F.lit(False), _ball(F.col("other"), far)))
            .union(looked_up.select("f", "side", "key", F.lit(False), _ball(F.col("other"), near))))
     centres = put.where("centre").groupBy(at).agg(F.min("f").alias("b"))
     return (put.join(centres, at).where("f <> b")
@@ -133,16 +133,16 @@ def fingerprint_links(prints: DataFrame, crowded: int = 500) -> DataFrame:
     such fingerprints are connected by links. Keys with more than ``crowded``
     entries are handled without comparing pairs; the components are the same.
     """
-    stored = stored(_index(prints.select("f").distinct()), "fingerprint-index")
-    crowds = stored(stored.groupBy("side", "key").count().where(F.col("count") > crowded)
+    index = stored(_index(prints.select("f").distinct()), "fingerprint-index")
+    crowds = stored(index.groupBy("side", "key").count().where(F.col("count") > crowded)
                     .select("side", "key"), "crowded-keys")
-    looked_up = _lookups(stored)
+    looked_up = _lookups(index)
     if crowds.isEmpty():
-        return _pair_links(stored, looked_up)
+        return _pair_links(index, looked_up)
     keys = ["side", "key"]
-    return _pair_links(stored.join(crowds, keys, "left_anti"),
+    return _pair_links(index.join(crowds, keys, "left_anti"),
                        looked_up.join(crowds, keys, "left_anti")).union(
-        _crowd_links(stored.join(crowds, keys, "left_semi"),
+        _crowd_links(index.join(crowds, keys, "left_semi"),
                      looked_up.join(crowds, keys, "left_semi")))
 
 
@@ -163,7 +163,7 @@ def near_duplicates(docs: DataFrame, *, shingle: int = 3, crowded: int = 500) ->
     members = firsts.join(groups, firsts.f == groups.node, "left").select(
         "f", "first_id", F.coalesce("component", "f").alias("component"))
     members = stored(members, "fingerprint-groups")
-    least = members.groupBy("component").agg(F.min("first_id").alias("component_id"))
+    least = stored(members.groupBy("component").agg(F.min("first_id").alias("component_id")), "first-documents")
     found = stored(members.join(least, "component").select("f", "component_id"), "fingerprint-components")
     return (marked.join(found, marked.fingerprint == found.f)
             .select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
