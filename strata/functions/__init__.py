@@ -4,17 +4,15 @@ from strata.functions.expressions import (
     NOT_DEFINED,
     complete_months,
     complete_years,
-    exact_mean,
     full_name,
     int_div,
     percent_text,
     ratio,
-    round_whole,
     standardize,
     yyyymmdd_to_date,
 )
 
 __all__ = [
-    "NOT_DEFINED", "complete_months", "complete_years", "exact_mean", "full_name",
-    "int_div", "percent_text", "ratio", "round_whole", "standardize", "yyyymmdd_to_date",
+    "NOT_DEFINED", "complete_months", "complete_years", "full_name",
+    "int_div", "percent_text", "ratio", "standardize", "yyyymmdd_to_date",
 ]

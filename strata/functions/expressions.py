@@ -64,16 +64,6 @@ def ratio(numerator: Column | str, denominator: Column | str, scale: int,
     return F.round(num / den, scale).cast(f"decimal(38,{scale})")
 
 
-def exact_mean(total: Column | str, count: Column | str, scale: int) -> Column:
-    """Mean from a sum and a count, rounded half away from zero to ``scale``."""
-    return ratio(total, count, scale)
-
-
-def round_whole(value: Column | str) -> Column:
-    """Round a decimal half away from zero to a whole number (bigint)."""
-    return F.round(col_(value), 0).cast("bigint")
-
-
 def full_name(first: Column | str, last: Column | str) -> Column:
     """``first + ' ' + last``, reading a NULL part as an empty string."""
     return F.concat(F.coalesce(col_(first), F.lit("")), F.lit(" "),

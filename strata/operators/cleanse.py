@@ -7,12 +7,12 @@ inside one ``select`` so every rule reads the *raw* input values, or a
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from strata.functions.expressions import NOT_DEFINED, col_, int_div, standardize
+from strata.functions.expressions import NOT_DEFINED, col_, int_div
 
 # --- row selection ---------------------------------------------------------
 
@@ -51,17 +51,6 @@ def trim_expr(value: Column | str) -> Column:
     return F.trim(col_(value))
 
 
-def trim_columns(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Strip leading and trailing spaces from each column in ``cols``."""
-    return df.select([trim_expr(c).alias(c) if c in cols else F.col(c) for c in df.columns])
-
-
-def standardize_codes(df: DataFrame, column: str, mapping: Mapping[str, str],
-                      default: str = NOT_DEFINED) -> DataFrame:
-    """Replace a code column by its label; unknown, blank and NULL codes get ``default``."""
-    return df.withColumn(column, standardize(column, mapping, default))
-
-
 def strip_prefix_expr(value: Column | str, prefix: str) -> Column:
     """Remove one leading ``prefix`` (case-sensitive); other values unchanged."""
     v = col_(value)
@@ -86,19 +75,6 @@ def product_number_expr(composite_key: Column | str, start: int = 7) -> Column:
     return F.substring(col_(composite_key), start, 1 << 30)
 
 
-def split_composite_key(df: DataFrame, column: str, category_col: str = "cat_id",
-                        width: int = 5) -> DataFrame:
-    """Split ``column`` into a category id and the product number after it."""
-    return (df.withColumn(category_col, category_id_expr(column, width))
-              .withColumn(column, product_number_expr(column, width + 2)))
-
-
-def fill_defaults(df: DataFrame, defaults: Mapping[str, object]) -> DataFrame:
-    """Replace NULL by a default value, column by column; other values stay."""
-    return df.select([F.coalesce(F.col(c), F.lit(defaults[c])).alias(c) if c in defaults
-                      else F.col(c) for c in df.columns])
-
-
 def prefer_source_expr(master: Column | str, fallback: Column | str,
                        unknown: str = NOT_DEFINED) -> Column:
     """The master value unless it is ``unknown``; then the fallback; then ``unknown``."""
@@ -121,12 +97,6 @@ def validity_end_expr(keys: Sequence[str], start: str, tie_breakers: Sequence[st
     return F.date_sub(F.lead(F.col(start), 1).over(window), 1)
 
 
-def derive_validity(df: DataFrame, keys: Sequence[str], start: str, end: str,
-                    tie_breakers: Sequence[str] = ()) -> DataFrame:
-    """Replace ``end`` by the end date derived from the next version's start."""
-    return df.withColumn(end, validity_end_expr(keys, start, tie_breakers))
-
-
 def null_after_expr(value: Column | str, as_of: Column) -> Column:
     """NULL for a date after ``as_of``; other dates, however old, unchanged."""
     v = col_(value)
@@ -158,10 +128,3 @@ def repaired_price_expr(amount: str, quantity: str, price: str) -> Column:
     """
     a, q, p = F.col(amount), F.col(quantity), F.col(price)
     return F.when(p.isNull() | (p <= 0), int_div(a, q).cast("int")).otherwise(p)
-
-
-def repair_measures(df: DataFrame, amount: str, quantity: str, price: str) -> DataFrame:
-    """Apply both measure repairs in one projection, so each reads raw values."""
-    fixed = {amount: repaired_amount_expr(amount, quantity, price),
-             price: repaired_price_expr(amount, quantity, price)}
-    return df.select([fixed[c].alias(c) if c in fixed else F.col(c) for c in df.columns])

@@ -225,7 +225,7 @@ def dq_join_fanout(silver: Mapping[str, DataFrame]) -> DataFrame:
         F.col("cst_id").cast("string").alias("business_key"), "row_count")
     current = silver["crm_prd_info"].where(F.col("prd_end_dt").isNull())
     cats = silver["erp_px_cat_g1v2"].select(F.col("id").alias("k_id"))
-    products = q.fanout(current.join(F.broadcast(cats), F.col("cat_id") == F.col("k_id"), "left"),
+    products = q.fanout(current.join(cats, F.col("cat_id") == F.col("k_id"), "left"),
                         "prd_key").select(
         F.lit("products").alias("dimension"), F.col("prd_key").alias("business_key"),
         "row_count")
@@ -456,7 +456,7 @@ def dq_suite_bronze(bronze: Mapping[str, DataFrame], as_of: dt.date = DEFAULT_AS
         ("", "crm_prd_info", _count("duplicate_ids", q.duplicate_keys(p, "prd_id"))),
         ("", "crm_prd_info", _count("categories_missing", p.select(
             category_id_expr("prd_key").alias("_id")).distinct().join(
-            F.broadcast(cats), F.col("_id") == F.col("_k"), "left_anti"))),
+            cats, F.col("_id") == F.col("_k"), "left_anti"))),
         ("", "crm_sales_details", q.rule_counts(s, {
             "null_keys": F.col("sls_prd_key").isNull() | F.col("sls_cust_id").isNull(),
             "padded_order_numbers": q.is_padded(F.col("sls_ord_num")),
