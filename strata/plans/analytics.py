@@ -463,8 +463,9 @@ def customer_revenue_share(star: Star) -> DataFrame:
     The ranks come from the distributed numbering. The running total is made of
     two short sums: over blocks of ranks, and within a block.
     """
-    per_customer = (star.fact.where(F.col("customer_key").isNotNull()).groupBy("customer_key")
-                    .agg(F.coalesce(_sum("sales_amount"), F.lit(0)).alias("total_sales")))
+    # Stored, since numbering reads its input twice: once for the bounds of the ranges.
+    per_customer = stored(star.fact.where(F.col("customer_key").isNotNull()).groupBy("customer_key")
+                          .agg(F.coalesce(_sum("sales_amount"), F.lit(0)).alias("total_sales")), "customer-revenue")
     ranked = assign_surrogate_keys(per_customer, [F.col("total_sales").desc(), F.col("customer_key")], "revenue_rank")
     rows = ranked.frame.withColumn("block", F.floor(F.col("revenue_rank") / (math.isqrt(ranked.rows) + 1)))
     everything = Window.orderBy("block")
