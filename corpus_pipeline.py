@@ -5,8 +5,8 @@ on, with the columns of ``docs``; the last returns their tokens. ``run`` applies
 all stages to the table ``documents`` and stores what each one returns, so a
 stage reads its predecessor's table.
 
-Rows that repeat a doc_id are one document and share its fate. Null texts count
-as empty, and an empty table gives an empty result. Columns beside ``doc_id``,
+Each row is a document of its own, also where its doc_id is null or repeated.
+Null texts count as empty, and an empty table gives an empty result. Columns beside ``doc_id``,
 ``text`` and ``source`` pass through all stages but the last.
 """
 
@@ -21,14 +21,15 @@ from strata.llm.jobs import rank_file, table
 from strata.llm.labelled import id_fold
 from strata.llm.mixing import mixed
 from strata.llm.simhash import near_duplicates
-from strata.session import stored
+from strata.llm.texts import numbered
 from strata.llm.toxicity import learn_toxicity, rate_toxicity
+from strata.session import stored
 
 
-def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """``docs`` but for the rows whose doc_id is among ``dropped``."""
-    dropped = stored(dropped.select(F.col("doc_id").alias("dropped_id")).distinct(), "dropped-documents")
-    return docs.join(dropped, docs["doc_id"].eqNullSafe(dropped["dropped_id"]), "left_anti")
+def without(rows: DataFrame, dropped: DataFrame) -> DataFrame:
+    """The documents of numbered ``rows`` but for those whose number is in a doc_id of ``dropped``."""
+    dropped = stored(dropped.select("doc_id.row"), "dropped-documents")
+    return rows.join(dropped, "row", "left_anti").select("doc.*")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
@@ -38,13 +39,21 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFra
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """One document of each text."""
-    return without(docs, exact_duplicates(docs).where("not kept"))
+    """One document of each text: that with the largest doc_id."""
+    rows = numbered(docs)
+    # Ids that no two rows share, in the order of doc_id. Null comes first, so it is kept only if all are null.
+    ids = F.struct("doc.doc_id", "row")
+    copies = exact_duplicates(rows.select(ids.alias("doc_id"), "doc.text"))
+    return without(rows, copies.where("not kept"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """One document of each group of near-duplicates: that with the smallest doc_id."""
-    return without(docs, near_duplicates(docs).where("not (doc_id <=> component_id)"))
+    rows = numbered(docs)
+    # As above, but null comes last.
+    ids = F.struct(F.col("doc.doc_id").isNull().alias("no_id"), "doc.doc_id", "row")
+    copies = near_duplicates(rows.select(ids.alias("doc_id"), "doc.text"))
+    return without(rows, copies.where("doc_id <> component_id"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

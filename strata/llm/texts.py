@@ -6,9 +6,12 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 import pyarrow.compute
-from pyspark.sql import Column
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from strata.session import stored
+
 #: A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -28,6 +31,28 @@ def ascii_lower(text: Column) -> Column:
             .otherwise(F.translate(text, UPPER, LOWER)))
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """Each row of ``docs`` as ``doc``, with a ``row`` key of its own that stays the same whenever it is read.
+
+    Rows of a Parquet table have their file and their place in it as key, so no
+    text is copied. Rows that are computed are stored first.
+    """
+    if not _is_parquet_table(docs):
+        docs = stored(docs, "numbered-documents")
+    place = F.struct(F.xxhash64("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("at"))
+    return docs.select(place.alias("row"), F.struct("*").alias("doc"))
+
+
+def _is_parquet_table(docs: DataFrame) -> bool:
+    """Whether ``docs`` is a table as read, without any step that could repeat its rows."""
+    if not docs._jdf.queryExecution().analyzed().children().isEmpty():
+        return False
+    try:
+        return bool(docs.select("_metadata.row_index").columns)
+    except AnalysisException:
+        return False
+
+
 def in_slices(batches: Iterator[pa.RecordBatch], text: str = "text",
               most_bytes: int = 4_000_000) -> Iterator[pa.RecordBatch]:
     """Cut Arrow batches so that each holds about ``most_bytes`` of text.

@@ -52,3 +52,17 @@ def test_no_documents_and_odd_rows(spark, scratch):
         spark.createDataFrame(kept, schema).write.mode("overwrite").parquet(f"{scratch}/documents.parquet")
         got = corpus_pipeline.run(spark, scratch).collect()
         assert {r.doc_id for r in got} == ({2, 3} if kept else set())
+
+
+@pytest.mark.parametrize("stage", [corpus_pipeline.drop_exact_copies, corpus_pipeline.drop_near_copies])
+@pytest.mark.parametrize("as_table", [False, True])
+def test_each_row_has_its_own_decision_whatever_its_id(spark, scratch, stage, as_table):
+    x, y, z, u, v = (" ".join(f"{c}{i}" for i in range(40)) for c in "xyzuv")
+    rows = [(9, x), (None, x), (5, x), (5, y), (None, z), (None, u), (None, u), (7, v), (7, v)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    if as_table:
+        docs.write.parquet(f"{scratch}/documents")
+        docs = spark.read.parquet(f"{scratch}/documents")
+    got = stage(spark, docs, "").collect()
+    kept = 9 if stage is corpus_pipeline.drop_exact_copies else 5
+    assert sorted(map(tuple, got), key=repr) == sorted([(kept, x), (5, y), (None, z), (None, u), (7, v)], key=repr)
