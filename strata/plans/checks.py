@@ -311,7 +311,8 @@ def dq_suite_silver(bronze: Mapping[str, DataFrame], silver: Mapping[str, DataFr
     """The thirty silver checks, summarised per check and table.
 
     Row rules of one table are counted in one scan; key, reference, domain and
-    count checks have their own aggregations.
+    count checks have their own aggregations. ``lines_with_missing_keys`` counts
+    each sales line once whose product or customer is NULL or has no record.
     """
     c, p, s = silver["crm_cust_info"], silver["crm_prd_info"], silver["crm_sales_details"]
     d, loc, k = silver["erp_cust_az12"], silver["erp_loc_a101"], silver["erp_px_cat_g1v2"]
@@ -326,8 +327,17 @@ def dq_suite_silver(bronze: Mapping[str, DataFrame], silver: Mapping[str, DataFr
             F.lit("row_count_not_increased").alias("check"),
             F.when(F.col("difference") < 0, -F.col("difference")).otherwise(0).alias("violations"))
 
-    # Keys that resolve to nothing, each with its lines: counted once for three checks.
+    # Keys that resolve to nothing: found once for three checks.
     missing = stored(dq_missing_references(silver), "missing-references")
+    no_product, no_customer = (
+        missing.where(F.col("reference") == ref).select(F.col("missing_key").alias(f"no_{ref}"))
+        for ref in ("product", "customer"))
+    product, customer = F.col("sls_prd_key"), F.col("sls_cust_id").cast("string")
+    unresolved = (s.select("sls_prd_key", "sls_cust_id")
+                  .join(no_product, product == F.col("no_product"), "left")
+                  .join(no_customer, customer == F.col("no_customer"), "left")
+                  .where(product.isNull() | customer.isNull() | F.col("no_product").isNotNull()
+                         | F.col("no_customer").isNotNull()))
     cust_rules = q.rule_counts(c, {
         "null_ids": F.col("cst_id").isNull(),
         "padded_text": padded_cust,
@@ -383,9 +393,7 @@ def dq_suite_silver(bronze: Mapping[str, DataFrame], silver: Mapping[str, DataFr
         ("", "crm_prd_info", _count("duplicate_or_null_ids", q.duplicate_keys(p, "prd_id"))),
         ("", "crm_prd_info", reconciled("crm_prd_info")),
         ("", "crm_sales_details", sls_rules),
-        ("", "crm_sales_details", missing.agg(
-            F.coalesce(F.sum("line_count"), F.lit(0)).alias("violations")).select(
-            F.lit("lines_with_missing_keys").alias("check"), "violations")),
+        ("", "crm_sales_details", _count("lines_with_missing_keys", unresolved)),
         ("", "crm_sales_details", missing.where(F.col("reference") == "product").agg(
             F.count(F.lit(1)).alias("violations")).select(
             F.lit("missing_products").alias("check"), "violations")),

@@ -141,6 +141,16 @@ def test_lists_of_findings_on_rows_worked_out_by_hand(spark):
         *[("SO4", reason) for reason in ("order_date_missing", "unknown_customer", "unknown_product")] * 2])
     suite = {(r.check, r.table): r.violations for r in checks.dq_suite_silver(bronze, silver).collect() if r.violations}
     assert suite == {
-        ("lines_with_missing_keys", "crm_sales_details"): 4, ("missing_products", "crm_sales_details"): 1,
+        ("lines_with_missing_keys", "crm_sales_details"): 2, ("missing_products", "crm_sales_details"): 1,
         ("missing_customers", "crm_sales_details"): 1, ("order_after_ship_or_due", "crm_sales_details"): 1,
         ("measures_inconsistent", "crm_sales_details"): 1, ("legacy_id_prefix", "erp_cust_az12"): 2}
+
+
+def test_sales_lines_without_keys_are_counted_once_each(spark):
+    def line(product, customer):
+        return ("SO", product, customer, 20210101, 20210105, 20210110, 20, 2, 10)
+
+    lines = [line("X-1", 1), line(None, 1), line("X-1", None), line(None, None), line("X-9", None), line("X-9", 9)]
+    bronze = bronze_from(spark, **{**CLEAN, "crm_sales_details": lines})
+    suite = {r.check: r.violations for r in checks.dq_suite_silver(bronze, build_silver(bronze)).collect() if not r.passed}
+    assert suite == {"lines_with_missing_keys": 5, "missing_products": 1, "missing_customers": 1}
