@@ -44,7 +44,7 @@ def merge_runs(runs: DataFrame, n_runs: int, fan_in: int, keep_largest: bool) ->
             return runs.drop("run")
 
 
-def exact_duplicates(docs: DataFrame, *, fan_in: int = 32,
+def exact_duplicates(docs: DataFrame, *, fan_in: int = 2,
                      keep_largest: bool = True) -> DataFrame:
     """Group documents whose texts are equal but for the case of A-Z.
 

@@ -10,8 +10,9 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
+from strata.llm import exact_dedup
 from strata.llm.components import connected_components
-from strata.llm.exact_dedup import EXACT_DUPLICATES_SQL, exact_duplicates
+from strata.llm.exact_dedup import EXACT_DUPLICATES_SQL, exact_duplicates, merge_runs
 from strata.llm.simhash import fingerprint, fingerprint_links, near_duplicates
 
 SCHEMA = "doc_id long, text string, keep_id string, run int"
@@ -122,3 +123,11 @@ def test_fingerprint_counts_bits_over_half(spark):
     """The shingle hash is the one Spark's own xxhash64 gives."""
     h = spark.range(1).select(F.xxhash64(F.lit("a bb c"))).first()[0] & ((1 << 64) - 1)
     assert fingerprint("A  Bb\nc") == h
+
+
+def test_runs_are_merged_in_rounds(spark, monkeypatch):
+    merged = []
+    monkeypatch.setattr(exact_dedup, "merge_runs", lambda *a: merged.append(merge_runs(*a)) or merged[0])
+    docs = spark.createDataFrame([(i, f"t{i % 40}") for i in range(80)], "doc_id long, text string").repartition(8)
+    assert exact_dedup.exact_duplicates(docs).where("kept").count() == 40
+    assert merged[0]._jdf.queryExecution().optimizedPlan().toString().count("Aggregate [") == 3
