@@ -35,6 +35,11 @@ EDGES = np.arange(-12, 12.1, 0.1)
 EULER = 0.5772156649
 
 
+def words_of(text: str) -> list[str]:
+    """The words of a text in lower case, one for each match of ``_TOKENS``."""
+    return [w.lower() for w in _TOKENS.findall(text)]
+
+
 def segments(scores: list[float]) -> list[tuple[float, int, int]]:
     """All maximal scoring segments as (score, start, end), in linear time (Ruzzo and Tompa, 1999)."""
     found: list[tuple[float, float, int, int, int]] = []  # sum before, sum after, start, end, last one that starts lower
@@ -72,7 +77,7 @@ class ToxicityModel:
     def token_scores(self, text: str) -> list[float]:
         get = self.scores.get
         return [(s if (s := get(w)) is not None else get(w[:STEM] + "~", 0.0)) - DRIFT
-                for w in _TOKENS.findall(text.lower())]
+                for w in words_of(text)]
 
     def chance_level(self, n: int) -> float:
         """The score that one segment reaches by chance among ``n`` tokens."""
@@ -90,9 +95,8 @@ class ToxicityModel:
         high = [x for x in found if x[0] > level]
         if not high:
             return p, []
-        # Lower-casing may change a text's length, so places are those in the text as it is.
         places = [m.span() for m in _TOKENS.finditer(text)]
-        return p, [{"start": places[a][0], "end": places[b - 1][1], "score": s} for s, a, b in high if b <= len(places)]
+        return p, [{"start": places[a][0], "end": places[b - 1][1], "score": s} for s, a, b in high]
 
 
 def count_tokens(texts: DataFrame) -> DataFrame:
@@ -101,7 +105,7 @@ def count_tokens(texts: DataFrame) -> DataFrame:
         for batch in batches:
             counts: tuple[Counter, Counter] = (Counter(), Counter())
             for text, label in zip(batch.column("text").to_pylist(), batch.column("label").to_pylist()):
-                words = _TOKENS.findall((text or "").lower())
+                words = words_of(text or "")
                 counts[label == 1].update(words)
                 counts[label == 1].update(w[:STEM] + "~" for w in words)
             for toxic, found in enumerate(counts):
