@@ -16,7 +16,7 @@ once its last place scores more than anything that is left could.
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -33,6 +33,8 @@ _TOKENS = re.compile(r"[.,;:!?\x0A-\x0D]|[^\x20\x09.,;:!?\x0A-\x0D]+")
 _BREAKS = ".,;:!?\n\x0b\x0c\r"
 #: Bits in a row of Spark's bitmap aggregate.
 _ROW_BITS = 32768
+#: What a task adds up before it sends counts on: words read, and different phrases.
+_HELD_WORDS, _HELD_PHRASES = 4_000_000, 500_000
 
 
 @dataclass(frozen=True)
@@ -82,32 +84,36 @@ def _languages(batch: pa.RecordBatch) -> Iterator[tuple[str, int, str]]:
         yield lang, xxhash.xxh64_intdigest(lang), "\n".join(found)
 
 
-def _rows(lang: str, words: dict[str, int], pairs: np.ndarray, times: np.ndarray) -> pa.RecordBatch:
-    n, m = len(words), len(pairs)
-    return pa.RecordBatch.from_arrays(
-        [pa.array([lang] * (n + m), pa.string()), pa.array([*words, *[None] * m], pa.string()),
-         pa.array(np.concatenate([np.zeros(n, np.int64), pairs.view(np.int64)])),
-         pa.array(np.concatenate([np.fromiter(words.values(), np.int64, n), times.astype(np.int64)]))],
-        names=["lang", "phrase", "pair", "n"])
-
-
 def count_words_and_pairs(docs: DataFrame, least: int) -> DataFrame:
     """``(lang, phrase, pair, n)`` of each word (as ``phrase``) and each pair key that occurs ``least`` times.
 
     The row of a language with neither has the number of all its words.
     """
+    def rows(lang: str, words: Counter[str], keys: list[np.ndarray]) -> pa.RecordBatch:
+        for mark in _BREAKS:
+            del words[mark]
+        # Key 0 belongs to no pair, and takes the number of words instead.
+        pairs, times = np.unique(np.concatenate([np.zeros(1, np.uint64), *keys]), return_counts=True)
+        times[0] = words.total()
+        n, m = len(words), len(pairs)
+        return pa.RecordBatch.from_arrays(
+            [pa.array([lang] * (n + m), pa.string()), pa.array([*words, *[None] * m], pa.string()),
+             pa.array(np.concatenate([np.zeros(n, np.int64), pairs.view(np.int64)])),
+             pa.array(np.concatenate([np.fromiter(words.values(), np.int64, n), times.astype(np.int64)]))],
+            names=["lang", "phrase", "pair", "n"])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = _Keys()
-        for batch in in_slices(batches, most_bytes=8_000_000):
+        known, held, counts, pairs = _Keys(), 0, defaultdict(Counter), defaultdict(list)
+        for batch in in_slices(batches):
             for lang, seed, text in _languages(batch):
                 words, keys = _read(text, known)
-                counts = Counter(words)
-                for mark in _BREAKS:
-                    del counts[mark]
-                # Key 0 belongs to no pair, and takes the number of words instead.
-                pairs, times = np.unique(np.append(_pair_keys(keys, seed), np.uint64(0)), return_counts=True)
-                times[0] = np.count_nonzero(keys)
-                yield _rows(lang, counts, pairs, times)
+                counts[lang].update(words)
+                pairs[lang].append(_pair_keys(keys, seed))
+                held += len(words)
+            if held > _HELD_WORDS:
+                yield from (rows(lang, counts.pop(lang), pairs.pop(lang)) for lang in list(counts))
+                held = 0
+        yield from (rows(lang, counts[lang], pairs[lang]) for lang in counts)
 
     return stored(docs.mapInArrow(run, "lang string, phrase string, pair bigint, n bigint")
                   .groupBy("lang", "phrase", "pair").agg(F.sum("n").alias("n"))
@@ -130,9 +136,14 @@ def count_phrases(docs: DataFrame, table: np.ndarray, rules: Phrases) -> DataFra
     shared = docs.sparkSession.sparkContext.broadcast(table)
     bits = rules.table_bits
 
+    def rows(lang: str, found: Counter[str]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays(
+            [pa.array([lang] * len(found), pa.string()), pa.array(found.keys(), pa.string()),
+             pa.array(found.values(), pa.int64())], names=["lang", "phrase", "n"])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, frequent = _Keys(), shared.value
-        for batch in in_slices(batches, most_bytes=8_000_000):
+        known, frequent, counts = _Keys(), shared.value, defaultdict(Counter)
+        for batch in in_slices(batches):
             for lang, seed, text in _languages(batch):
                 words, keys = _read(text, known)
                 pairs = _pair_keys(keys, seed)
@@ -141,13 +152,12 @@ def count_phrases(docs: DataFrame, table: np.ndarray, rules: Phrases) -> DataFra
                 starts = np.flatnonzero((pairs != 0) & (frequent[place >> np.uint64(3)] >> (place & np.uint64(7)) & 1 == 1))
                 pair_at = np.zeros(len(keys) + rules.longest, dtype=bool)
                 pair_at[starts] = True
-                counts: Counter[str] = Counter()
                 for n in range(2, rules.longest + 1):
-                    counts.update([" ".join(words[i:i + n]) for i in starts.tolist()])
+                    counts[lang].update([" ".join(words[i:i + n]) for i in starts.tolist()])
                     starts = starts[pair_at[starts + n - 1]]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([lang] * len(counts), pa.string()), pa.array(counts.keys(), pa.string()),
-                     pa.array(counts.values(), pa.int64())], names=["lang", "phrase", "n"])
+            if sum(map(len, counts.values())) > _HELD_PHRASES:
+                yield from (rows(lang, counts.pop(lang)) for lang in list(counts))
+        yield from (rows(lang, counts[lang]) for lang in counts)
 
     return (docs.mapInArrow(run, "lang string, phrase string, n bigint").groupBy("lang", "phrase")
             .agg(F.sum("n").alias("n")).where(F.col("n") >= rules.least))
