@@ -34,7 +34,7 @@ _BREAKS = ".,;:!?\n\x0b\x0c\r"
 #: Bits in a row of Spark's bitmap aggregate.
 _ROW_BITS = 32768
 #: What a task adds up before it sends counts on: words read, and different phrases.
-_HELD_WORDS, _HELD_PHRASES = 4_000_000, 500_000
+_HELD_WORDS, _HELD_PHRASES = 2_000_000, 250_000
 
 
 @dataclass(frozen=True)
@@ -57,7 +57,7 @@ class _Keys(dict):
         return key
 
 
-def _read(text: str, keys: _Keys, most: int = 500_000) -> tuple[list[str], np.ndarray]:
+def _read(text: str, keys: _Keys, most: int = 300_000) -> tuple[list[str], np.ndarray]:
     """The words of a text with the breaks between them, and their keys."""
     if len(keys) > most:
         keys.clear()
