@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from strata.plans import analytics, checks, jobs, quarantine, reports
 from strata.plans.warehouse import Warehouse
-from strata.session import checkpoint_root
 from strata.sources.tables import make_current, new_run, write_tables
 
 
@@ -313,10 +312,10 @@ def sales_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def warehouse_root(spark: SparkSession, source_dir: str) -> str:
-    """Warehouse root for loads of one source folder: a folder of its own on
-    the session's shared storage."""
+    """Warehouse root for loads of one source folder: a folder of its own in
+    Spark's warehouse, which later applications find again."""
     tag = hashlib.sha1(source_dir.rstrip("/").encode()).hexdigest()[:12]
-    return f"{checkpoint_root(spark)}/warehouse-{tag}"
+    return f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/strata-{tag}"
 
 
 def load_bronze(spark: SparkSession, source_dir: str) -> DataFrame:

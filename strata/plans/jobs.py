@@ -2,7 +2,8 @@
 
 Every job writes a complete new run of its layer (see ``sources.tables``), with
 the findings of the layer's checks beside the tables, and switches readers to it
-last. Findings never stop a load. A failure (a changed extract, a value that
+last. Sales lines can also be delivered in between (``deliver_sales``); they are
+kept in bronze, so that later silver loads take them in. Findings never stop a load. A failure (a changed extract, a value that
 does not fit its type) raises, and leaves the layer at its last complete run;
 rerunning from the start or from the failed layer gives what one clean run does.
 What a job returns is finished and does not depend on later loads.
@@ -19,18 +20,30 @@ from strata.operators.keys import Keyed
 from strata.operators.quality import row_counts
 from strata.plans import checks, reports
 from strata.plans.gold import GOLD_TABLES, Star, build_star
-from strata.plans.silver import LoadParams, build_silver
+from strata.plans.silver import LoadParams, build_silver, silver_sales_columns
 from strata.sources.extracts import read_extracts
 from strata.sources.schemas import GOLD, SILVER, SOURCES, TEXT_WIDTH
-from strata.sources.tables import finished, make_current, new_run, publish, read_table, write_tables
+from strata.sources.tables import (
+    Current,
+    current,
+    finished,
+    make_current,
+    new_run,
+    publish,
+    read_table,
+    write_tables,
+)
 
 REPORTS = ("report_customers", "report_products")
+SALES = "crm_sales_details"
 #: The table of check findings of each layer.
 SUITES = {"bronze": "dq_suite_bronze", "silver": "dq_suite_silver", "gold": "dq_suite_gold"}
 
 
-def _read_layer(spark: SparkSession, root: str, layer: str, schemas: dict) -> dict[str, DataFrame]:
-    return {t: read_table(spark, root, layer, t, s) for t, s in schemas.items()}
+def _read_layer(spark: SparkSession, root: str, layer: str, schemas: dict, now: Current | None = None
+                ) -> dict[str, DataFrame]:
+    now = now or current(spark, root, layer)
+    return {t: read_table(spark, root, layer, t, s, now) for t, s in schemas.items()}
 
 
 def long_value_rows(df: DataFrame, width: int = TEXT_WIDTH) -> Column:
@@ -67,14 +80,34 @@ def load_bronze(spark: SparkSession, source_dir: str, root: str, fmt: str = "par
 def load_silver(spark: SparkSession, root: str, params: LoadParams = LoadParams()) -> DataFrame:
     """Cleanse the bronze tables into silver tables, stamped with the load
     time, then run the silver checks. Output: ``(table, row_count)``."""
-    bronze, run = _read_layer(spark, root, "bronze", SOURCES), new_run()
+    # Named before bronze is read: a delivery is either taken in, or stays beside this load as a later run.
+    run = new_run()
+    now = current(spark, root, "bronze")
+    bronze = _read_layer(spark, root, "bronze", SOURCES, now)
     silver = write_tables(build_silver(bronze, params), root, "silver", run, SILVER)
     write_tables({SUITES["silver"]: checks.dq_suite_silver(bronze, silver, params.as_of)}, root, "silver", run)
     out = finished(row_counts(silver))
-    make_current(spark, root, "silver", run)
+    make_current(spark, root, "silver", run, taken_in=[name for _, name in now.deliveries])
     return out
 
 
+def deliver_sales(lines: DataFrame, root: str, delivery: str, params: LoadParams = LoadParams()) -> None:
+    """Add raw sales ``lines`` to a loaded warehouse, without reloading what it holds.
+
+    The lines go to bronze, and cleansed to silver. A delivery that is sent
+    again under its name replaces its earlier copy: at once in bronze, and in
+    silver too unless a silver load has taken the earlier copy in; then with the
+    next one. A delivery that stopped halfway can be sent again. The next full
+    bronze load replaces all deliveries, since its extracts are complete.
+    """
+    spark, run = lines.sparkSession, new_run()
+    raw = write_tables({SALES: lines}, root, "bronze", run, SOURCES)[SALES]
+    make_current(spark, root, "bronze", run, delivery=delivery, table=SALES)
+    run = new_run()
+    write_tables({SALES: raw.select(silver_sales_columns(params))}, root, "silver", run, SILVER)
+    make_current(spark, root, "silver", run, delivery=delivery, table=SALES)
+
+
 def load_gold(spark: SparkSession, root: str, params: LoadParams = LoadParams()) -> DataFrame:
     """Build the dimensions, the fact and the two reports from silver in one
     run, write and check them, and make all five known by name.
@@ -93,10 +126,15 @@ def load_gold(spark: SparkSession, root: str, params: LoadParams = LoadParams())
                   SUITES["gold"]: checks.dq_suite_gold(silver, star)}, root, "gold", run)
     out = finished(row_counts({name: gold[name] for name in GOLD_TABLES}))
     make_current(spark, root, "gold", run)
-    publish(spark, root, "gold", run, [*GOLD_TABLES, *REPORTS])
+    publish_star(spark, root)
     return out
 
 
+def publish_star(spark: SparkSession, root: str) -> None:
+    """Make the star and the reports of a stored warehouse known by name, as a new application may need to."""
+    publish(spark, root, "gold", [*GOLD_TABLES, *REPORTS])
+
+
 def refresh_warehouse(spark: SparkSession, source_dir: str, root: str,
                       params: LoadParams = LoadParams(), fmt: str = "parquet",
                       start_at: str = "bronze") -> DataFrame:
@@ -127,6 +165,13 @@ def stored_reports(spark: SparkSession, root: str) -> DataFrame:
         .select(F.lit(name).alias("report"), "row_count", "total_sales") for name in REPORTS]))
 
 
+def sales_by_shipping_month(spark: SparkSession, root: str) -> DataFrame:
+    """Rows and sales of the stored fact for each month of shipping, as ``yyyymm`` in ``delivery``."""
+    month = F.date_format("shipping_date", "yyyyMM").cast("int")
+    return finished(read_table(spark, root, "gold", "fact_sales", GOLD["fact_sales"]).groupBy(month.alias("delivery")).agg(
+        F.count(F.lit(1)).alias("row_count"), F.coalesce(F.sum("sales_amount"), F.lit(0)).alias("total_sales")))
+
+
 def load_findings(spark: SparkSession, root: str) -> DataFrame:
     """What the checks of the current run of each layer found."""
     return finished(reduce(DataFrame.unionByName, [

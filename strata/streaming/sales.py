@@ -2,12 +2,12 @@
 
 Sales-line extracts land as files in a folder. Two streaming jobs read them:
 
-- ``stream_silver_sales`` cleanses each arriving line with exactly the silver
-  rules and appends it to the silver sales table, beside the lines that a
-  batch load put there. The checkpoint records which files each micro-batch
-  read, and a batch has a folder of its own below the table, which a replay
-  replaces as a whole; so every line lands exactly once, however often the job
-  is stopped and restarted.
+- ``stream_silver_sales`` adds each micro-batch to the warehouse as a delivery of
+  its own: the lines as they came to bronze, and cleansed with exactly the silver
+  rules to silver. The checkpoint records which files each micro-batch read, and
+  a replayed batch replaces its earlier copy; so every line lands exactly once,
+  however often the job is stopped and restarted, and stays when silver is
+  loaded anew.
 - ``stream_monthly_sales`` keeps monthly totals of the cleansed lines. It
   uses no watermark on purpose: a line dated two years back still counts in
   its own month. The state is one row per calendar month, so it stays small
@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from strata.plans.jobs import deliver_sales
 from strata.plans.silver import LoadParams, silver_sales_columns
 from strata.sources.schemas import CRM_SALES_DETAILS
 
@@ -45,26 +46,22 @@ def cleanse_sales_stream(lines: DataFrame, params: LoadParams = LoadParams()) ->
     return lines.select(silver_sales_columns(params))
 
 
-def stream_silver_sales(spark: SparkSession, landing_dir: str, silver_path: str,
+def stream_silver_sales(spark: SparkSession, landing_dir: str, root: str,
                         checkpoint: str, params: LoadParams = LoadParams(),
                         available_now: bool = True,
                         max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Append cleansed sales lines to the silver sales table at ``silver_path``.
-
-    Read the table with ``read_table`` or ``read_files``, which include the
-    appended folders.
+    """Add arriving sales lines to the warehouse at ``root``.
 
     Returns the started query; with ``available_now`` it stops by itself once
     every file that has arrived is processed.
     """
-    cleansed = cleanse_sales_stream(
-        read_sales_stream(spark, landing_dir, max_files_per_trigger=max_files_per_trigger), params)
+    arriving = read_sales_stream(spark, landing_dir, max_files_per_trigger=max_files_per_trigger)
     stream = hashlib.sha1(checkpoint.rstrip("/").encode()).hexdigest()[:12]
 
-    def append(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{silver_path}/appended/{stream}-{batch_id}")
+    def deliver(batch: DataFrame, batch_id: int) -> None:
+        deliver_sales(batch, root, f"{stream}-{batch_id}", params)
 
-    writer = cleansed.writeStream.foreachBatch(append).option("checkpointLocation", checkpoint)
+    writer = arriving.writeStream.foreachBatch(deliver).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 

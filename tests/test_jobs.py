@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import os
+import shutil
+import subprocess
+import sys
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,7 +15,7 @@ from strata.plans import jobs
 from strata.plans.silver import build_silver
 from strata.sources.extracts import read_extract
 from strata.sources.schemas import CRM_SALES_DETAILS, GOLD, SILVER, SOURCES
-from strata.sources.tables import current_run, read_table, table_path
+from strata.sources.tables import read_table, unused_runs
 from strata.streaming.sales import stream_silver_sales
 
 
@@ -104,21 +107,112 @@ def test_csv_rows_of_another_length_fail(spark, tmp_path, line):
     assert sorted(map(tuple, rows), key=str) == [("CU-0", 'a\nb "q" '), (None, "")]
 
 
-def test_stream_appends_to_the_loaded_silver_table(spark, scratch):
+def test_streamed_lines_stay_once_through_silver_loads_and_replays(spark, scratch):
+    source, root = data_dir("sf0.001"), f"{scratch}/w"
+    jobs.load_bronze(spark, source, root)
+    jobs.load_silver(spark, root)
+    lines = spark.read.schema(CRM_SALES_DETAILS).parquet(f"{source}/crm_sales_details.parquet")
+
+    def silver():
+        return read_table(spark, root, "silver", "crm_sales_details", SILVER["crm_sales_details"]).count()
+
+    def stream():
+        stream_silver_sales(spark, f"{scratch}/landing/*", root, f"{scratch}/progress").awaitTermination()
+        return silver()
+
+    def forget_last_batch():  # as after a stop just before it was noted: it is replayed
+        last = max(n for n in os.listdir(f"{scratch}/progress/commits") if n.isdigit())
+        for name in (last, f".{last}.crc"):
+            os.remove(f"{scratch}/progress/commits/{name}")
+
+    loaded = silver()
+    lines.limit(100).write.parquet(f"{scratch}/landing/1")
+    assert stream() == loaded + 100
+    forget_last_batch()
+    assert stream() == loaded + 100
+    jobs.load_silver(spark, root)
+    assert silver() == loaded + 100
+    lines.limit(30).write.parquet(f"{scratch}/landing/2")
+    assert stream() == loaded + 130
+    jobs.load_silver(spark, root)
+    forget_last_batch()
+    assert stream() == loaded + 130
+    # Replaced runs can be removed: readers get none of them.
+    for layer, schemas in (("bronze", SOURCES), ("silver", SILVER)):
+        for folder in unused_runs(spark, root, layer, "crm_sales_details"):
+            shutil.rmtree(folder)
+        assert read_table(spark, root, layer, "crm_sales_details", schemas["crm_sales_details"]).count() == loaded + 130
+
+
+def test_deliveries_in_any_order_equal_one_load_of_everything(spark, scratch):
     source = data_dir("sf0.001")
-    jobs.load_bronze(spark, source, f"{scratch}/w")
-    jobs.load_silver(spark, f"{scratch}/w")
-    loaded = read_table(spark, f"{scratch}/w", "silver", "crm_sales_details", SILVER["crm_sales_details"]).count()
-    lines = spark.read.schema(CRM_SALES_DETAILS).parquet(f"{source}/crm_sales_details.parquet").limit(100)
-    lines.write.parquet(f"{scratch}/landing")
-    silver = table_path(f"{scratch}/w", "silver", current_run(spark, f"{scratch}/w", "silver"), "crm_sales_details")
-
-    def run():
-        stream_silver_sales(spark, f"{scratch}/landing", silver, f"{scratch}/progress").awaitTermination()
-        return read_table(spark, f"{scratch}/w", "silver", "crm_sales_details", SILVER["crm_sales_details"]).count()
-
-    assert run() == loaded + 100
-    # Forget that the batch was finished, as after a stop just before it was noted: it is replayed.
-    for name in os.listdir(f"{scratch}/progress/commits"):
-        os.remove(f"{scratch}/progress/commits/{name}")
-    assert run() == loaded + 100
+    jobs.refresh_warehouse(spark, source, f"{scratch}/whole")
+    want = snapshot(spark, f"{scratch}/whole")
+    for name, schema in SOURCES.items():
+        table = spark.read.schema(schema).parquet(f"{source}/{name}.parquet")
+        if name == "crm_sales_details":
+            sales, table = table, table.where("sls_ship_dt < 20240701")
+        table.write.parquet(f"{scratch}/first/{name}.parquet")
+    root = f"{scratch}/delivered"
+    jobs.refresh_warehouse(spark, f"{scratch}/first", root)
+    late = [sales.where("sls_ship_dt >= 20241001"), sales.where("sls_ship_dt BETWEEN 20240701 AND 20240930")]
+    jobs.deliver_sales(late[1].where("sls_quantity > 1"), root, "b")
+    jobs.load_silver(spark, root)
+    for name, part in (("a", late[0]), ("b", late[1]), ("a", late[0])):
+        jobs.deliver_sales(part, root, name)
+    jobs.refresh_warehouse(spark, source, root, start_at="silver")
+    assert snapshot(spark, root) == want
+
+
+def test_all_names_switch_together_when_a_load_stops_before_they_are_made_again(spark, scratch, monkeypatch):
+    source, names = data_dir("sf0.001"), [*GOLD, *jobs.REPORTS]
+    jobs.refresh_warehouse(spark, source, scratch)
+    before = {n: spark.table(n).count() for n in names}
+    jobs.deliver_sales(spark.read.schema(CRM_SALES_DETAILS).parquet(f"{source}/crm_sales_details.parquet").limit(50),
+                       scratch, "more")
+    made = []
+
+    def stopped(*args):
+        made.append(args)
+        raise RuntimeError("stopped for the test")
+
+    monkeypatch.setattr(jobs, "publish", stopped)
+    with pytest.raises(RuntimeError, match="stopped for the test"):
+        jobs.load_gold(spark, scratch)
+    assert made
+    for name in names:
+        assert spark.table(name).count() == read_table(spark, scratch, "gold", name).count()
+    assert spark.table("fact_sales").count() >= before["fact_sales"] + 50
+
+
+APPLICATION = """
+import sys
+from strata import entrypoints
+from strata.plans import jobs
+from strata.session import build_session
+warehouse, source, step = sys.argv[1:]
+spark = build_session(master="local[4]", conf={
+    "spark.sql.warehouse.dir": warehouse, "spark.checkpoint.dir": warehouse + "-scratch", "spark.sql.shuffle.partitions": "4"})
+root = entrypoints.warehouse_root(spark, source)
+if step == "load":
+    entrypoints.refresh_warehouse(spark, source)
+else:
+    jobs.publish_star(spark, root)
+reports = [spark.table(r).count() for r in jobs.REPORTS]
+print("FOUND", reports, [r.row_count for r in jobs.stored_reports(spark, root).collect()], jobs.load_findings(spark, root).count())
+if step == "resume":
+    print("RESUMED", jobs.refresh_warehouse(spark, source, root, start_at="gold").count())
+"""
+
+
+def test_a_later_application_finds_reports_and_findings_and_resumes(scratch):
+    env = {**os.environ, "PYTHONPATH": os.pathsep.join(sys.path)}
+
+    def run(step):
+        done = subprocess.run([sys.executable, "-c", APPLICATION, f"{scratch}/warehouse", data_dir("sf0.001"), step],
+                              capture_output=True, text=True, env=env, timeout=600)
+        assert done.returncode == 0, done.stderr[-3000:]
+        return [x for x in done.stdout.splitlines() if x.startswith(("FOUND", "RESUMED"))]
+
+    first, later = run("load"), run("resume")
+    assert later == [*first, "RESUMED 15"]
