@@ -6,7 +6,13 @@ inner quote written twice. A field with nothing between the commas is NULL,
 while a quoted empty field ``""`` is an empty string; both must survive the
 load, as must leading and trailing spaces and non-ASCII text.
 
-Spark's CSV reader parses every field as text (``nullValue`` is set to a
+A quoted field may hold line breaks, so where a record begins depends on all
+quotes before it. One large file is still read by many tasks: each counts the
+quotes and lines of its byte range, a running sum over the ranges tells which
+ranges begin inside a quoted field, and only then lines become records. Records
+of one line, nearly all, stay in their task.
+
+Spark's CSV parser splits every record into texts (``nullValue`` is set to a
 character that never occurs, so only a truly empty field becomes NULL), then
 each column is cast to its declared type. A non-empty value that does not
 cast fails the whole read, naming the column and value, whatever the
@@ -15,7 +21,12 @@ session's ANSI setting.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -36,23 +47,62 @@ def _checked_cast(raw: Column, field: StructField) -> Column:
     return F.when(bad, F.raise_error(message)).otherwise(typed).alias(field.name)
 
 
-def ingest_csv(spark: SparkSession, path: str, schema: StructType,
-               multi_line: bool = False) -> DataFrame:
+def _count_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Number the lines of each byte range, and count its quotes and possible record starts so far.
+
+    A line begins a record if the quotes before it are even in number. Whether
+    the range itself begins after an odd number is not known yet, so both
+    are counted: lines after even (``even``) and after odd (``odd``) numbers of
+    the range's own quotes.
+    """
+    here, line, quotes, even, odd = None, 0, 0, 0, 0
+    for batch in batches:
+        own = pc.count_substring(batch.column("value"), '"').to_numpy(zero_copy_only=False)
+        files, starts = batch.column("file").dictionary_encode(), batch.column("range").to_numpy()
+        codes = files.indices.to_numpy()
+        cuts = np.flatnonzero((np.diff(codes) != 0) | (np.diff(starts) != 0)) + 1
+        for a, b in zip([0, *cuts], [*cuts, len(own)]):
+            if b == a:
+                continue
+            if here != (place := (files.dictionary[codes[a]].as_py(), starts[a])):
+                here, line, quotes, even, odd = place, 0, 0, 0, 0
+            before = quotes + np.cumsum(own[a:b]) - own[a:b]
+            numbers = line + np.arange(b - a)
+            evens, odds = even + np.cumsum(before % 2 == 0), odd + np.cumsum(before % 2 == 1)
+            yield pa.RecordBatch.from_arrays(
+                [*batch.slice(a, b - a).columns, *(pa.array(x.astype(np.int64)) for x in (numbers, before, own[a:b], evens, odds))],
+                names=["value", "file", "range", "line", "before", "quotes", "even", "odd"])
+            line, quotes, even, odd = line + b - a, int(before[-1] + own[b - 1]), int(evens[-1]), int(odds[-1])
+
+
+def read_records(spark: SparkSession, path: str) -> DataFrame:
+    """The records of CSV files as ``record``, without each file's header; one file may be read by many tasks."""
+    lines = spark.read.option("lineSep", "\n").text(path).select(
+        "value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("range")).mapInArrow(
+        _count_lines, "value string, file string, range bigint, line bigint, before bigint, quotes bigint, even bigint, odd bigint")
+    earlier = Window.partitionBy("file").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = (lines.groupBy("file", "range").agg(F.sum("quotes").alias("n"), F.max("even").alias("even"), F.max("odd").alias("odd"))
+              .withColumn("shift", F.coalesce(F.sum("n").over(earlier), F.lit(0)) % 2)
+              .withColumn("first", F.coalesce(F.sum(F.when(F.col("shift") == 0, F.col("even")).otherwise(F.col("odd"))).over(earlier), F.lit(0)))
+              .select("file", "range", "shift", "first"))
+    started = F.when(F.col("shift") == 0, F.col("even")).otherwise(F.col("odd"))
+    # Record 1 of a file is its header.
+    placed = lines.join(ranges, ["file", "range"]).withColumn("number", F.col("first") + started).where("number > 1")
+    inside, goes_on = (F.col("before") + F.col("shift")) % 2 == 1, (F.col("before") + F.col("shift") + F.col("quotes")) % 2 == 1
+    long = (placed.where(inside | goes_on).groupBy("file", "number")
+            .agg(F.sort_array(F.collect_list(F.struct("range", "line", "value"))).alias("lines"))
+            .select(F.array_join("lines.value", "\n").alias("record")))
+    records = placed.where(~inside & ~goes_on).select(F.col("value").alias("record")).union(long)
+    return records.select(F.regexp_replace("record", "\r$", "").alias("record")).where("record <> ''")
+
+
+def ingest_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a headed CSV file (or folder of files) by position into ``schema``.
 
-    ``multi_line`` allows quoted fields with line breaks, at the cost of
-    reading each file in one task; leave it off for large extracts.
+    Quoted fields may hold line breaks. The order of rows is not kept. Files are
+    read twice; they must not change in between.
     """
-    text_schema = StructType([StructField(f.name, StringType(), True) for f in schema.fields])
-    raw = (spark.read
-           .option("header", True)
-           .option("enforceSchema", True)
-           .option("quote", '"')
-           .option("escape", '"')
-           .option("nullValue", _UNUSED_NULL_MARKER)
-           .option("mode", "FAILFAST")
-           .option("multiLine", multi_line)
-           .option("encoding", "UTF-8")
-           .schema(text_schema)
-           .csv(path))
+    text = ", ".join(f"`{f.name}` string" for f in schema.fields)
+    options = {"quote": '"', "escape": '"', "nullValue": _UNUSED_NULL_MARKER, "mode": "FAILFAST", "maxCharsPerColumn": "-1"}
+    raw = read_records(spark, path).select(F.from_csv("record", text, options).alias("r")).select("r.*")
     return raw.select([_checked_cast(F.col(f.name), f) for f in schema.fields])
