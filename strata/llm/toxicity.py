@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
 from strata.llm.labelled import fit_logistic, id_fold, training_texts
+from strata.session import stored
 
 _TOKENS = re.compile(r"[^\W\d_]+")
 #: Rare words are scored by their first letters.
@@ -118,17 +119,15 @@ def count_tokens(texts: DataFrame) -> DataFrame:
             .groupBy("token").agg(F.sum("other").alias("other"), F.sum("toxic").alias("toxic")))
 
 
-def token_log_odds(counts: DataFrame, most_tokens: int, prior: float = 5000.0, least: int = 4) -> dict[str, float]:
-    """Scores of the ``most_tokens`` tokens that differ most surely between the two kinds of text."""
+def token_log_odds(counts: DataFrame, prior: float = 5000.0, least: int = 4) -> dict[str, float]:
+    """Scores of all tokens that occur ``least`` times. The sample of texts bounds their number."""
     totals = counts.where(~F.col("token").endswith("~")).agg(F.sum("toxic"), F.sum("other")).first()
     n_toxic, n_other = (x or 0 for x in totals)
     expected = F.lit(prior) * (F.col("toxic") + F.col("other")) / max(n_toxic + n_other, 1)
     odds = (F.log((F.col("toxic") + expected) / (n_toxic + prior)) - F.log((F.col("other") + expected) / (n_other + prior)))
     error = F.sqrt(1 / (F.col("toxic") + expected) + 1 / (F.col("other") + expected))
     scored = (counts.where(F.col("toxic") + F.col("other") >= least)
-              .select("token", (F.signum(odds) * F.greatest(F.abs(odds) - error / 2, F.lit(0.0))).alias("score"),
-                      F.abs(odds / error).alias("z"))
-              .orderBy(F.desc("z"), "token").limit(most_tokens).toPandas())
+              .select("token", (F.signum(odds) * F.greatest(F.abs(odds) - error / 2, F.lit(0.0))).alias("score")).toPandas())
     return dict(zip(scored["token"], scored["score"]))
 
 
@@ -143,16 +142,15 @@ def chance_rate(histogram: np.ndarray) -> float:
     return rate
 
 
-def learn_toxicity(docs: DataFrame, labels: DataFrame, held_out: Column, *, most: int = 20_000,
-                   most_tokens: int = 100_000) -> ToxicityModel:
+def learn_toxicity(docs: DataFrame, labels: DataFrame, held_out: Column, *, most: int = 20_000) -> ToxicityModel:
     """Learn from ``labels.toxic``, on at most ``most`` labelled texts that are not held out.
 
     Three quarters of them teach the token scores, the rest the constants.
     Without toxic texts in both parts no text is called toxic.
     """
-    texts = training_texts(docs, labels, "toxic", held_out, most)
+    texts = stored(training_texts(docs, labels, "toxic", held_out, most), "training-texts")
     part = F.pmod(F.xxhash64(F.lit(1), "doc_id"), F.lit(4))
-    model = ToxicityModel(token_log_odds(count_tokens(texts.where(part < 3)), most_tokens))
+    model = ToxicityModel(token_log_odds(stored(count_tokens(texts.where(part < 3)), "token-counts")))
 
     @pandas_udf("struct<n:int,found:array<double>,histogram:array<int>>")
     def measured(text: pd.Series) -> pd.DataFrame:
@@ -188,8 +186,8 @@ def rate_toxicity(text: Column, model: ToxicityModel) -> Column:
 def find_toxic(docs: DataFrame, labels: DataFrame, folds: int = 5, held_out_fold: int = 0) -> DataFrame:
     """``doc_id``, ``held_out``, ``score``, ``predicted`` and ``passages`` of every row of ``docs``.
 
-    Rows of the held-out fold take no part in training. Extra columns are
-    ignored; an empty table gives an empty result.
+    Rows of the held-out fold take no part in training. Repeated rows repeat in
+    the result. Extra columns are ignored; an empty table gives an empty result.
     """
     held_out = id_fold(folds) == held_out_fold
     model = learn_toxicity(docs, labels, held_out)
