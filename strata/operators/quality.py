@@ -14,11 +14,9 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from strata.operators.cleanse import rank_within
-
 
 def null_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Rows where any of ``keys`` is NULL, all columns unchanged."""
@@ -36,11 +34,24 @@ def duplicate_keys(df: DataFrame, key: str, count_name: str = "duplicate_records
               .where((F.col(count_name) > 1) | F.col(key).isNull()))
 
 
-def superseded_rows(df: DataFrame, keys: Sequence[str], order_by: Sequence[Column]) -> DataFrame:
-    """Rows that are not first in their key group under ``order_by``;
-    rows with a NULL key are ignored."""
-    ranked = rank_within(df.na.drop(how="any", subset=list(keys)), keys, order_by, "_dq_rank")
-    return ranked.where(F.col("_dq_rank") > 1).drop("_dq_rank")
+def superseded_versions(df: DataFrame, key: str, version: str) -> DataFrame:
+    """``(key, version)`` of each row that is not the latest of its key.
+
+    A NULL version is the latest; rows with a NULL key are ignored. Rows are
+    counted per version and input partition, one is taken off the latest, and
+    the rest written out again, so that no task holds all rows of a key.
+    """
+    counts = (df.where(F.col(key).isNotNull()).groupBy(key, version, F.spark_partition_id().alias("_part"))
+              .agg(F.count(F.lit(1)).alias("_n")))
+    place = F.row_number().over(Window.partitionBy(key).orderBy(F.col(version).desc_nulls_first(), "_part"))
+    older = counts.withColumn("_older", F.col("_n") - (place == 1).cast("int")).where(F.col("_older") > 0)
+    return older.select(key, version, F.explode(F.sequence(F.lit(1), F.col("_older")))).select(key, version)
+
+
+def superseded_count(df: DataFrame, key: str) -> DataFrame:
+    """One row with the number of ``violations``: rows beyond the first of each non-NULL key."""
+    return (df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+            .agg(F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).alias("violations")))
 
 
 def melt(df: DataFrame, cols: Sequence[str], name: str = "column_name",
@@ -146,6 +157,25 @@ def fanout(df: DataFrame, key: str, count_name: str = "row_count") -> DataFrame:
               .where(F.col(count_name) > 1))
 
 
+def join_fanout(df: DataFrame, key: str, lookups: Sequence[tuple[str, DataFrame, str]],
+                count_name: str = "row_count") -> DataFrame:
+    """Key values that left joins would put on more than one row, without joining.
+
+    ``lookups`` lists the joins as (column of ``df``, other table, its column).
+    Matches are counted per value on each side and multiplied, so the work does
+    not grow with the rows that a join would repeat.
+    """
+    columns = list(dict.fromkeys([key, *(column for column, *_ in lookups)]))
+    counts = df.groupBy(*columns).agg(F.count(F.lit(1)).alias(count_name))
+    for i, (column, other, other_key) in enumerate(lookups):
+        matches = (other.where(F.col(other_key).isNotNull()).groupBy(F.col(other_key).alias(f"_key{i}"))
+                   .agg(F.count(F.lit(1)).alias(f"_matches{i}")).where(F.col(f"_matches{i}") > 1))
+        counts = counts.join(matches, F.col(column) == F.col(f"_key{i}"), "left").withColumn(
+            count_name, F.col(count_name) * F.coalesce(f"_matches{i}", F.lit(1)))
+    return (counts.groupBy(key).agg(F.sum(count_name).cast("bigint").alias(count_name))
+            .where(F.col(count_name) > 1))
+
+
 def rule_counts(df: DataFrame, rules: Mapping[str, Column]) -> DataFrame:
     """``(check, violations)`` for many row rules over one table, in one scan."""
     agg = df.agg(*[F.count_if(F.coalesce(rule, F.lit(False))).alias(name)

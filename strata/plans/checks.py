@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from strata.functions.expressions import NOT_DEFINED, standardize
 from strata.operators import quality as q
-from strata.operators.cleanse import category_id_expr, latest_first_order, product_number_expr
+from strata.operators.cleanse import category_id_expr, product_number_expr
 from strata.plans.gold import Star
 from strata.plans.silver import (
     COUNTRY,
@@ -94,8 +94,7 @@ def dq_duplicate_keys(bronze: Mapping[str, DataFrame]) -> DataFrame:
 
 def dq_superseded_rows(bronze: Mapping[str, DataFrame]) -> DataFrame:
     """Older customer rows that the latest-row rule discards."""
-    older = q.superseded_rows(bronze["crm_cust_info"], ["cst_id"],
-                              latest_first_order("cst_create_date"))
+    older = q.superseded_versions(bronze["crm_cust_info"], "cst_id", "cst_create_date")
     return older.select(F.col("cst_id").alias("duplicate_ids"),
                         F.col("cst_create_date").alias("reference_date"))
 
@@ -208,27 +207,14 @@ def dq_reconcile_counts(bronze: Mapping[str, DataFrame],
         "table", "bronze_count", "silver_count", "difference", "passed")
 
 
-def customer_join(silver: Mapping[str, DataFrame]) -> DataFrame:
-    """Silver customers joined to demographics and locations as the customer
-    dimension joins them."""
-    c = silver["crm_cust_info"]
-    d = silver["erp_cust_az12"].select(F.col("cid").alias("d_cid"), "gen", "bdate")
-    loc = silver["erp_loc_a101"].select(F.col("cid").alias("l_cid"), "cntry")
-    return (c.join(d, F.col("cst_key") == F.col("d_cid"), "left")
-             .join(loc, F.col("cst_key") == F.col("l_cid"), "left"))
-
-
 def dq_join_fanout(silver: Mapping[str, DataFrame]) -> DataFrame:
     """Customers and products that the dimension joins repeat."""
-    customers = q.fanout(customer_join(silver), "cst_id").select(
-        F.lit("customers").alias("dimension"),
-        F.col("cst_id").cast("string").alias("business_key"), "row_count")
+    customers = q.join_fanout(silver["crm_cust_info"], "cst_id", [
+        ("cst_key", silver["erp_cust_az12"], "cid"), ("cst_key", silver["erp_loc_a101"], "cid")]).select(
+        F.lit("customers").alias("dimension"), F.col("cst_id").cast("string").alias("business_key"), "row_count")
     current = silver["crm_prd_info"].where(F.col("prd_end_dt").isNull())
-    cats = silver["erp_px_cat_g1v2"].select(F.col("id").alias("k_id"))
-    products = q.fanout(current.join(cats, F.col("cat_id") == F.col("k_id"), "left"),
-                        "prd_key").select(
-        F.lit("products").alias("dimension"), F.col("prd_key").alias("business_key"),
-        "row_count")
+    products = q.join_fanout(current, "prd_key", [("cat_id", silver["erp_px_cat_g1v2"], "id")]).select(
+        F.lit("products").alias("dimension"), F.col("prd_key").alias("business_key"), "row_count")
     return customers.unionByName(products)
 
 
@@ -386,8 +372,8 @@ def dq_suite_silver(bronze: Mapping[str, DataFrame], silver: Mapping[str, DataFr
     rows = [
         ("", "crm_cust_info", cust_rules),
         ("", "crm_cust_info", _count("duplicate_ids", q.duplicate_keys(c, "cst_id"))),
-        ("", "crm_cust_info", _count("superseded_ids", q.superseded_rows(
-            c, ["cst_id"], latest_first_order("cst_create_date")))),
+        ("", "crm_cust_info", q.superseded_count(c, "cst_id").select(
+            F.lit("superseded_ids").alias("check"), "violations")),
         ("", "crm_cust_info", reconciled("crm_cust_info")),
         ("", "crm_prd_info", prd_rules),
         ("", "crm_prd_info", _count("duplicate_or_null_ids", q.duplicate_keys(p, "prd_id"))),
@@ -414,7 +400,7 @@ def dq_suite_silver(bronze: Mapping[str, DataFrame], silver: Mapping[str, DataFr
 
 def dq_suite_bronze(bronze: Mapping[str, DataFrame], as_of: dt.date = DEFAULT_AS_OF
                     ) -> DataFrame:
-    """Raw-layer profiling checks, summarised per check and table.
+    """Twenty-four raw-layer profiling checks, summarised per check and table.
 
     Violations are expected in raw data (they are what cleansing repairs), so
     ``passed`` only records whether a check found nothing.
@@ -446,22 +432,20 @@ def dq_suite_bronze(bronze: Mapping[str, DataFrame], as_of: dt.date = DEFAULT_AS
     crm_keys = c.select(F.col("cst_key").alias("_c")).where(F.col("_c").isNotNull())
     rows = [
         ("", "crm_cust_info", q.rule_counts(c, {
-            "null_ids": F.col("cst_id").isNull(),
             "padded_text": padded_any(PADDED_COLUMNS["crm_cust_info"], empty=True),
             "marital_status_unmapped": unmapped("cst_marital_status", MARITAL_STATUS),
             "gender_unmapped": unmapped("cst_gndr", CRM_GENDER),
         })),
-        ("", "crm_cust_info", _count("duplicate_ids", q.duplicate_keys(c, "cst_id"))),
-        ("", "crm_cust_info", _count("superseded_ids", q.superseded_rows(
-            c, ["cst_id"], latest_first_order("cst_create_date")))),
+        ("", "crm_cust_info", _count("duplicate_or_null_ids", q.duplicate_keys(c, "cst_id"))),
+        ("", "crm_cust_info", q.superseded_count(c, "cst_id").select(
+            F.lit("superseded_ids").alias("check"), "violations")),
         ("", "crm_prd_info", q.rule_counts(p, {
-            "null_ids": F.col("prd_id").isNull(),
             "padded_text": padded_any(PADDED_COLUMNS["crm_prd_info"]),
             "cost_missing_or_negative": F.col("prd_cost").isNull() | (F.col("prd_cost") < 0),
             "product_line_unmapped": unmapped("prd_line", PRODUCT_LINE),
             "end_before_start": F.col("prd_end_dt") < F.col("prd_start_dt"),
         })),
-        ("", "crm_prd_info", _count("duplicate_ids", q.duplicate_keys(p, "prd_id"))),
+        ("", "crm_prd_info", _count("duplicate_or_null_ids", q.duplicate_keys(p, "prd_id"))),
         ("", "crm_prd_info", _count("categories_missing", p.select(
             category_id_expr("prd_key").alias("_id")).distinct().join(
             cats, F.col("_id") == F.col("_k"), "left_anti"))),
@@ -473,10 +457,9 @@ def dq_suite_bronze(bronze: Mapping[str, DataFrame], as_of: dt.date = DEFAULT_AS
             "measures_inconsistent": a.isNull() | qty.isNull() | price.isNull() | (a <= 0)
             | (qty <= 0) | (price <= 0) | (a.cast("bigint") != qty.cast("bigint") * price),
         })),
-        ("", "crm_sales_details", _count("missing_products", q.missing_references(
-            s, F.col("sls_prd_key"), prd_numbers, F.col("_p")))),
-        ("", "crm_sales_details", _count("missing_customers", q.missing_references(
-            s, F.col("sls_cust_id"), c, F.col("cst_id")))),
+        ("", "crm_sales_details", _count("missing_references", q.missing_references(
+            s, F.col("sls_prd_key"), prd_numbers, F.col("_p")).select("line_count").union(q.missing_references(
+                s, F.col("sls_cust_id"), c, F.col("cst_id")).select("line_count")))),
         ("", "erp_cust_az12", q.rule_counts(d, {
             "birthdate_out_of_range": (F.col("bdate") < F.lit(OLDEST_BIRTHDATE))
             | (F.col("bdate") > F.lit(as_of)),

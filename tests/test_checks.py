@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from conftest import data_dir
+from strata.operators import quality
 from strata.plans import checks
 from strata.plans.quarantine import sales_quarantine
 from strata.plans.silver import build_silver
@@ -82,7 +85,7 @@ def test_dirty_rows_fire(spark):
     assert {"duplicate_or_null_ids", "missing_products", "missing_customers",
             "measures_inconsistent"} <= set(suite), sorted(suite)
     bronze_suite = {r.check for r in checks.dq_suite_bronze(bronze).collect() if not r.passed}
-    assert {"null_ids", "padded_text", "invalid_int_dates", "birthdate_out_of_range"} <= bronze_suite
+    assert {"duplicate_or_null_ids", "padded_text", "invalid_int_dates", "birthdate_out_of_range"} <= bronze_suite
     reconcile = checks.dq_reconcile_counts(bronze, silver).collect()
     assert all(r.passed for r in reconcile)
     star = Warehouse(bronze).star
@@ -91,8 +94,22 @@ def test_dirty_rows_fire(spark):
     assert gold["orphan_sales"].violations >= 1
 
 
+def test_hot_keys_are_counted_without_their_product_or_one_window(spark):
+    many = 100_000
+    df = spark.range(many, numPartitions=7).selectExpr(
+        "1L AS id", "IF(id % 4 = 0, NULL, date_add(DATE'2020-01-01', CAST(id % 4 AS INT))) AS day", "'k' AS code")
+    df = df.union(spark.sql("SELECT 2L, DATE'2021-01-01', 'once'")).union(spark.sql("SELECT NULL, DATE'2021-01-01', NULL"))
+    older = quality.superseded_versions(df, "id", "day").groupBy("id", "day").count().collect()
+    assert {(r.id, r.day): r["count"] for r in older} == {
+        (1, None): many // 4 - 1, **{(1, D(2020, 1, 1 + i)): many // 4 for i in (1, 2, 3)}}
+    assert quality.superseded_count(df, "id").first()[0] == many - 1
+    found = quality.join_fanout(df, "id", [("code", df.select(F.col("code").alias("c")), "c")]).collect()
+    assert [tuple(r) for r in found] == [(1, many * many)]
+
+
 def test_suites_on_the_odd_tables(spark):
     w = Warehouse.from_extracts(spark, data_dir("odd"))
+    assert checks.dq_suite_bronze(w.bronze).count() == 24
     silver_suite = checks.dq_suite_silver(w.bronze, w.silver).collect()
     assert len(silver_suite) == 30
     gold = {r.check: r for r in checks.dq_suite_gold(w.silver, w.star).collect()}

@@ -55,7 +55,8 @@ def test_refresh_counts_reruns_reports_and_findings(spark, scratch):
         assert stored[name].total_sales == sales
     findings = jobs.load_findings(other, scratch).collect()
     assert len({(r.layer, r.check, r.table) for r in findings}) == len(findings)
-    assert {layer: sum(r.layer == layer for r in findings) for layer in ("silver", "gold")} == {"silver": 30, "gold": 5}
+    assert {layer: sum(r.layer == layer for r in findings) for layer in ("bronze", "silver", "gold")} == {
+        "bronze": 24, "silver": 30, "gold": 5}
 
 
 def test_bronze_counts_long_values(spark, scratch):
