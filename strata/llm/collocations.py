@@ -34,7 +34,7 @@ _BREAKS = ".,;:!?\n\x0b\x0c\r"
 #: Bits in a row of Spark's bitmap aggregate.
 _ROW_BITS = 32768
 #: What a task adds up before it sends counts on: words read, and different phrases.
-_HELD_WORDS, _HELD_PHRASES = 2_000_000, 250_000
+_HELD_WORDS, _HELD_PHRASES = 1_000_000, 200_000
 
 
 @dataclass(frozen=True)
@@ -84,6 +84,11 @@ def _languages(batch: pa.RecordBatch) -> Iterator[tuple[str, int, str]]:
         yield lang, xxhash.xxh64_intdigest(lang), "\n".join(found)
 
 
+def _sent(batch: pa.RecordBatch, rows: int = 50_000) -> Iterator[pa.RecordBatch]:
+    """A batch in parts, so that neither side has to hold a copy of the whole."""
+    return (batch.slice(i, rows) for i in range(0, batch.num_rows, rows))
+
+
 def count_words_and_pairs(docs: DataFrame, least: int) -> DataFrame:
     """``(lang, phrase, pair, n)`` of each word (as ``phrase``) and each pair key that occurs ``least`` times.
 
@@ -111,9 +116,11 @@ def count_words_and_pairs(docs: DataFrame, least: int) -> DataFrame:
                 pairs[lang].append(_pair_keys(keys, seed))
                 held += len(words)
             if held > _HELD_WORDS:
-                yield from (rows(lang, counts.pop(lang), pairs.pop(lang)) for lang in list(counts))
+                for lang in list(counts):
+                    yield from _sent(rows(lang, counts.pop(lang), pairs.pop(lang)))
                 held = 0
-        yield from (rows(lang, counts[lang], pairs[lang]) for lang in counts)
+        for lang in list(counts):
+            yield from _sent(rows(lang, counts.pop(lang), pairs.pop(lang)))
 
     return stored(docs.mapInArrow(run, "lang string, phrase string, pair bigint, n bigint")
                   .groupBy("lang", "phrase", "pair").agg(F.sum("n").alias("n"))
@@ -156,8 +163,10 @@ def count_phrases(docs: DataFrame, table: np.ndarray, rules: Phrases) -> DataFra
                     counts[lang].update([" ".join(words[i:i + n]) for i in starts.tolist()])
                     starts = starts[pair_at[starts + n - 1]]
             if sum(map(len, counts.values())) > _HELD_PHRASES:
-                yield from (rows(lang, counts.pop(lang)) for lang in list(counts))
-        yield from (rows(lang, counts[lang]) for lang in counts)
+                for lang in list(counts):
+                    yield from _sent(rows(lang, counts.pop(lang)))
+        for lang in list(counts):
+            yield from _sent(rows(lang, counts.pop(lang)))
 
     return (docs.mapInArrow(run, "lang string, phrase string, n bigint").groupBy("lang", "phrase")
             .agg(F.sum("n").alias("n")).where(F.col("n") >= rules.least))
