@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
 
-from strata.llm.repetition import apply_quality_rules, common_prefixes
+from strata.llm.repetition import apply_quality_rules, common_prefixes, measure
 
 
 def test_common_prefixes_match_brute_force():
@@ -26,6 +27,32 @@ def test_common_prefixes_match_brute_force():
         assert common_prefixes(x).tolist() == want
 
 
+def test_passages_match_brute_force():
+    rng = random.Random(3)
+    texts = ["", " \n", *(" ".join(rng.choices("abc", k=rng.randint(1, 60))) for _ in range(60))]
+    got = measure(texts, 5)
+    for text, covered, longest in zip(texts, got["n_passage_words"], got["longest_repeat"]):
+        words = text.split()
+        places, most = set(), 0
+        for n in range(1, len(words)):
+            windows = [tuple(words[i:i + n]) for i in range(len(words) - n + 1)]
+            again = {w for w, times in Counter(windows).items() if times > 1}
+            most = n if again else most
+            if n >= 5:
+                places |= {i + k for i, w in enumerate(windows) if w in again for k in range(n)}
+        assert (covered, longest) == (len(places), most)
+
+
+def test_a_long_repetitive_text_takes_little_memory():
+    words = 1_000_000
+    tracemalloc.start()
+    found = measure(["a b c d " * (words // 4)], 8)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found["longest_repeat"][0] == words - 4 and found["n_passage_words"][0] == words
+    assert peak < 80 * words
+
+
 def expected(text):
     words = re.findall(r"[^\x20\x09-\x0D]+", text)
     windows = list(zip(words, words[1:], words[2:]))
