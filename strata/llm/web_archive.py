@@ -1,7 +1,7 @@
 """Web pages in WARC records, packaged in ZIP files and read without extraction.
 
 An archive is a ZIP file whose members are stored, not compressed: the records
-in ``archive/data.warc`` and their places in ``indexes/index.cdxj``. A reader
+below ``archive/`` and their places below ``indexes/``. A reader
 takes the directory from the end of the file (ZIP64 fields included), locates
 the members, reads the index, and then fetches just the bytes of the records,
 many tasks to one archive. Files are reached through ``pyarrow.fs``, so a folder
@@ -11,13 +11,17 @@ may be on a shared disk or in an object store.
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
 import json
+import re
 import struct
 import uuid
 import zipfile
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -29,6 +33,9 @@ from strata.llm.texts import in_slices, whole_text
 from strata.session import stored
 
 DATA, INDEX = "archive/data.warc", "indexes/index.cdxj"
+_INDEXES = re.compile(r"indexes/.*\.cdxj?(\.gz)?")
+#: Tells zlib to expect a gzip header.
+_GZIP = 31
 
 
 def digest(payload: bytes) -> str:
@@ -82,7 +89,7 @@ def write_archives(pages: DataFrame, folder: str, *, least_bytes: int = 0,
     Of pages with the same payload of at least ``least_bytes`` bytes, that with
     the smallest page_id is a response and the others are revisits of it. A null
     html is an empty payload. Rows that repeat the smallest page_id are all
-    responses. Returns the archives written: ``path`` and ``records``. A task
+    responses. Without pages no archive is written. Returns the archives written: ``path`` and ``records``. A task
     that is run again writes another file, and only files listed here count.
     """
     keyed = pages.select("page_id", "url", whole_text("html").alias("html")).withColumn("payload", F.sha2("html", 256))
@@ -162,55 +169,113 @@ def stored_members(file: pa.NativeFile) -> dict[str, Member]:
     return members
 
 
+def _blocks(file: pa.NativeFile, member: Member, packed: bool) -> Iterator[bytes]:
+    """The bytes of a stored member; ``packed`` ones are a series of gzip members."""
+    unzip = zlib.decompressobj(_GZIP)
+    for at in range(0, member.size, 1_000_000):
+        data = file.read_at(min(1_000_000, member.size - at), member.at + at)
+        if not packed:
+            yield data
+            continue
+        while data:
+            yield unzip.decompress(data)
+            data = unzip.unused_data
+            if unzip.eof:
+                unzip = zlib.decompressobj(_GZIP)
+
+
+def _place(line: bytes, members: dict[str, Member]) -> tuple[int, int]:
+    """Where a line of the index says that a record begins in the archive, and its length.
+
+    A line is ``key timestamp {...}`` or just the braces. Without a file name it
+    means the records that this module writes.
+    """
+    fields = json.loads(line[line.index(b"{"):])
+    data = members[f"archive/{fields['filename']}" if "filename" in fields else DATA]
+    return data.at + int(fields["offset"]), int(fields["length"])
+
+
 def _ranges(file: pa.NativeFile, most_bytes: int) -> Iterator[tuple[int, list[int]]]:
-    """Neighbouring records by the index: where they begin, and their lengths."""
+    """Records by the indexes, neighbours together: where they begin, and their lengths."""
     members = stored_members(file)
-    data, index = members[DATA], members[INDEX]
-    start, lengths, rest = data.at, [], b""
-    for at in range(0, index.size, 1_000_000):
-        *lines, rest = (rest + file.read_at(min(1_000_000, index.size - at), index.at + at)).split(b"\n")
-        for place in map(json.loads, lines):
-            if lengths and sum(lengths) + place["length"] > most_bytes:
+    for name in filter(_INDEXES.fullmatch, members):
+        rest = b""
+        for block in chain(_blocks(file, members[name], name.endswith(".gz")), [b"\n"]):
+            *lines, rest = (rest + block).split(b"\n")
+            start = end = 0
+            lengths: list[int] = []
+            # Indexes are in order of address, so neighbours in the archive may stand apart.
+            for at, n in sorted(_place(x, members) for x in lines if x.strip() and not x.startswith(b"!")):
+                if lengths and (at != end or end - start + n > most_bytes):
+                    yield start, lengths
+                    lengths = []
+                if not lengths:
+                    start = end = at
+                lengths.append(n)
+                end += n
+            if lengths:
                 yield start, lengths
-                start, lengths = data.at + place["offset"], []
-            lengths.append(place["length"])
-    if lengths:
-        yield start, lengths
 
 
 def _headers(lines: bytes) -> dict[str, str]:
-    return dict(x.split(": ", 1) for x in lines.decode().split("\r\n")[1:])
+    """Header fields by their names in lower case."""
+    fields = (x.partition(":") for x in lines.decode("utf-8", "replace").split("\r\n")[1:])
+    return {name.strip().lower(): value.strip() for name, _, value in fields}
 
 
 def _page(urn: str | None) -> int | None:
+    """The page that a record of this module names."""
     number = (urn or "").removeprefix("<urn:page:").removesuffix(">")
-    return int(number) if number else None
+    return int(number) if number.isdecimal() else None
 
 
 def parse_record(data: bytes) -> dict:
-    """The fields of a record; a response's payload must have the digest that its header states."""
+    """The fields of a record, which may be a gzip member.
+
+    A response's payload must have the SHA-1 that its header states, unless it
+    is kept in the chunks of its transfer. Records without an HTTP message have
+    their whole block as payload.
+    """
+    if data.startswith(b"\x1f\x8b"):
+        data = gzip.decompress(data)
     head, block = data.split(b"\r\n\r\n", 1)
     warc = _headers(head)
-    http, payload = block[:int(warc["Content-Length"])].split(b"\r\n\r\n", 1)
-    stated, kind = warc["WARC-Payload-Digest"].removeprefix("sha1:"), warc["WARC-Type"]
-    if kind == "response" and digest(payload) != stated:
-        raise ValueError(f"payload of {warc['WARC-Record-ID']} is damaged")
-    return {"page_id": _page(warc["WARC-Record-ID"]), "url": warc["WARC-Target-URI"],
-            "payload_bytes": int(_headers(http)["Content-Length"]), "payload_digest": stated, "record_type": kind,
-            "refers_to": _page(warc.get("WARC-Refers-To")), "payload": payload if kind == "response" else None}
+    kind, payload, http = warc["warc-type"], block[:int(warc["content-length"])], {}
+    if warc.get("content-type", "").startswith("application/http"):
+        lines, _, payload = payload.partition(b"\r\n\r\n")
+        http = _headers(lines)
+    stated = warc.get("warc-payload-digest", "")
+    if kind == "revisit":
+        length, payload = http.get("content-length"), None
+    else:
+        length, found = len(payload), f"sha1:{digest(payload)}"
+        if stated.startswith("sha1:") and stated != found and "transfer-encoding" not in http:
+            raise ValueError(f"payload of {warc['warc-record-id']} is damaged")
+        stated = stated or found
+    return {"page_id": _page(warc["warc-record-id"]), "url": warc.get("warc-target-uri"),
+            "payload_bytes": None if length is None else int(length),
+            "payload_digest": stated.removeprefix("sha1:") or None, "record_type": kind,
+            "refers_to": _page(warc.get("warc-refers-to")), "payload": payload,
+            "record_id": warc["warc-record-id"], "refers_to_record": warc.get("warc-refers-to")}
 
 
 RECORD = pa.schema([("page_id", pa.int64()), ("url", pa.string()), ("payload_bytes", pa.int64()),
                     ("payload_digest", pa.string()), ("record_type", pa.string()), ("refers_to", pa.int64()),
-                    ("payload", pa.binary())])
+                    ("payload", pa.binary()), ("record_id", pa.string()), ("refers_to_record", pa.string())])
 
 
 def read_archives(archives: DataFrame, *, most_bytes: int = 4_000_000) -> DataFrame:
     """The records of the archives at ``path``, one row each.
 
+    Archives may come from other tools: with several files of records, records
+    compressed one by one, and compressed indexes. All records that an index
+    lists are read. ``page_id`` and ``refers_to`` are null for records that this
+    module did not write; ``record_id`` and ``refers_to_record`` name any record.
+
     Revisits have no ``payload``; ``payload_bytes`` and ``payload_digest`` are
-    those of the page they refer to. Each task reads ranges of at most
-    ``most_bytes``, or one longer record.
+    those of the page they refer to, as far as the record states them. Each task
+    reads ranges of at most ``most_bytes``, or one longer record. No archives
+    give no rows.
     """
     def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -236,4 +301,4 @@ def read_archives(archives: DataFrame, *, most_bytes: int = 4_000_000) -> DataFr
     ranges = archives.select("path").mapInArrow(locate, "path string, at bigint, lengths array<bigint>")
     return ranges.repartition("path", "at").mapInArrow(
         fetch, "page_id bigint, url string, payload_bytes bigint, payload_digest string, record_type string, "
-               "refers_to bigint, payload binary")
+               "refers_to bigint, payload binary, record_id string, refers_to_record string")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
 import io
 import zipfile
@@ -10,7 +11,16 @@ import zipfile
 import pyarrow as pa
 import pytest
 
-from strata.llm.web_archive import DATA, INDEX, Member, read_archives, stored_members, write_archives
+from strata.llm.web_archive import (
+    DATA,
+    INDEX,
+    Member,
+    digest,
+    parse_record,
+    read_archives,
+    stored_members,
+    write_archives,
+)
 
 SCHEMA = "page_id long, url string, html string, payload string"
 
@@ -43,6 +53,56 @@ def test_other_tools_can_open_the_archives(spark, scratch):
         assert archive.read(DATA).startswith(b"WARC/1.1\r\n")
 
 
+def other_record(number, kind, http, payload, **more):
+    """A record as other tools write it; the pages are made up."""
+    block = (f"HTTP/1.1 200 OK\r\n{http}\r\n\r\n".encode() if http is not None else b"") + payload
+    headers = {"WARC-Type": kind, "WARC-Record-ID": f"<urn:uuid:{number}>", "WARC-Target-URI": f"http://b.example/{number}",
+               "Content-Type": "text/plain" if http is None else "application/http;msgtype=response", **more,
+               "content-length": str(len(block))}
+    return ("WARC/1.0\r\n" + "".join(f"{k}: {v}\r\n" for k, v in headers.items()) + "\r\n").encode() + block + b"\r\n\r\n"
+
+
+@pytest.mark.parametrize("most_bytes", [1, 100_000])
+def test_archives_of_other_tools(spark, scratch, most_bytes):
+    """Several files of records, some compressed, and indexes in order of address."""
+    sha1 = base64.b32encode(hashlib.sha1(b"page 0").digest()).decode()
+    records = {
+        "one.warc.gz": [gzip.compress(other_record(0, "response", "Server:x", b"page 0", **{"WARC-Payload-Digest": f"sha1:{sha1}"})),
+                        gzip.compress(other_record(1, "revisit", "server: y", b"", **{
+                            "WARC-Refers-To": "<urn:uuid:0>", "WARC-Payload-Digest": f"sha1:{sha1}"})),
+                        gzip.compress(other_record(2, "resource", None, b"a\r\n\r\nb" * 50_000))],
+        "two.warc": [other_record(3, "response", "Transfer-Encoding: chunked", b"1\r\na\r\n0\r\n\r\n", **{
+            "WARC-Payload-Digest": "sha1:OFTHEJOINEDCHUNKS"}), other_record(4, "response", "x: y", b"")]}
+    lines, number = [], 0
+    with zipfile.ZipFile(f"{scratch}/other.wacz", "w") as archive:
+        for name, found in records.items():
+            archive.writestr(f"archive/{name}", b"".join(found))
+            at = 0
+            for r in found:
+                lines.append(f'example,b)/{number * 7 % 5} 20240101000000 '
+                             f'{{"url": "u", "filename": "{name}", "offset": "{at}", "length": "{len(r)}"}}\n'.encode())
+                at, number = at + len(r), number + 1
+        lines.sort()
+        archive.writestr("indexes/index.cdx.gz", gzip.compress(b"!meta 0 {}\n" + lines[0]) + gzip.compress(b"".join(lines[1:3])))
+        archive.writestr("indexes/more.cdxj", b"".join(lines[3:]).rstrip())
+        archive.writestr("indexes/index.idx", b"not a list of records")
+        archive.writestr("pages/pages.jsonl", b"{}", zipfile.ZIP_DEFLATED)
+    paths = spark.createDataFrame([(f"file://{scratch}/other.wacz",)], "path string")
+    got = {r.record_id[10:-1]: r for r in read_archives(paths, most_bytes=most_bytes).collect()}
+    assert {k: (r.record_type, r.payload) for k, r in got.items()} == {
+        "0": ("response", b"page 0"), "1": ("revisit", None), "2": ("resource", b"a\r\n\r\nb" * 50_000),
+        "3": ("response", b"1\r\na\r\n0\r\n\r\n"), "4": ("response", b"")}
+    assert (got["1"].refers_to_record, got["1"].payload_digest, got["1"].payload_bytes) == ("<urn:uuid:0>", sha1, None)
+    assert all(r.page_id is None and r.url == f"http://b.example/{k}" for k, r in got.items())
+
+
+def test_damaged_payloads_are_found():
+    good = other_record(0, "response", "x: y", b"page", **{"WARC-Payload-Digest": f"sha1:{digest(b'page')}"})
+    assert parse_record(good)["payload"] == b"page"
+    with pytest.raises(ValueError, match="damaged"):
+        parse_record(good.replace(b"\r\n\r\npage", b"\r\n\r\npagE"))
+
+
 def test_no_pages(spark, scratch):
     assert read_archives(write_archives(pages(spark, []), f"file://{scratch}/c")).collect() == []
 
