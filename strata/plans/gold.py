@@ -103,6 +103,11 @@ def fact_sales(sales: DataFrame, customers: Keyed, products: Keyed) -> DataFrame
     )
 
 
+def with_order_month(fact: DataFrame) -> DataFrame:
+    """Add ``order_month`` as ``yyyymm``; lines without an order date have none."""
+    return fact.withColumn("order_month", F.year("order_date") * 100 + F.month("order_date"))
+
+
 @dataclass(frozen=True)
 class Star:
     """The gold star schema of one load."""

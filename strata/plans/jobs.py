@@ -19,10 +19,10 @@ from pyspark.sql import functions as F
 from strata.operators.keys import Keyed
 from strata.operators.quality import row_counts
 from strata.plans import checks, reports
-from strata.plans.gold import GOLD_TABLES, Star, build_star
+from strata.plans.gold import GOLD_TABLES, Star, build_star, with_order_month
 from strata.plans.silver import LoadParams, build_silver, silver_sales_columns
 from strata.sources.extracts import read_extracts
-from strata.sources.schemas import GOLD, SILVER, SOURCES, TEXT_WIDTH
+from strata.sources.schemas import GOLD, PARTITIONED, SILVER, SOURCES, TEXT_WIDTH
 from strata.sources.tables import (
     Current,
     current,
@@ -112,13 +112,15 @@ def load_gold(spark: SparkSession, root: str, params: LoadParams = LoadParams())
     """Build the dimensions, the fact and the two reports from silver in one
     run, write and check them, and make all five known by name.
 
-    The join fan-out check runs on silver before anything is published.
+    The join fan-out check runs on silver before anything is published. The
+    stored fact has its files by ``order_month``.
     Output: ``(table, row_count)`` for the dimensions and the fact.
     """
     silver, run = _read_layer(spark, root, "silver", SILVER), new_run()
     write_tables({"dq_join_fanout": checks.dq_join_fanout(silver)}, root, "gold", run)
     built = build_star(silver)
-    gold = write_tables(built.tables(), root, "gold", run, GOLD)
+    tables = {**built.tables(), "fact_sales": with_order_month(built.fact)}
+    gold = write_tables(tables, root, "gold", run, GOLD, PARTITIONED)
     star = Star(Keyed(gold["dim_customers"], built.customers.rows),
                 Keyed(gold["dim_products"], built.products.rows), gold["fact_sales"])
     write_tables({"report_customers": reports.report_customers(star, params.as_of),

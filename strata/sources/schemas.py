@@ -95,5 +95,8 @@ GOLD: dict[str, StructType] = {
         "maintenance string, cost int, product_line string, start_date date"),
     "fact_sales": _columns(
         "order_number string, customer_key bigint, product_key bigint, order_date date, "
-        "shipping_date date, due_date date, price int, quantity int, sales_amount int"),
+        "shipping_date date, due_date date, price int, quantity int, sales_amount int, order_month int"),
 }
+
+#: Stored tables with a folder for each value of a column, so that a filter on it leaves the other files unread.
+PARTITIONED = {"fact_sales": "order_month"}

@@ -56,13 +56,27 @@ def conform(df: DataFrame, schema: StructType) -> DataFrame:
 
 
 def write_tables(frames: Mapping[str, DataFrame], root: str, layer: str, run: str,
-                 schemas: Mapping[str, StructType] | None = None) -> dict[str, DataFrame]:
-    """Write tables of a run, several at a time, and return them as stored."""
+                 schemas: Mapping[str, StructType] | None = None,
+                 partitioned: Mapping[str, str] | None = None) -> dict[str, DataFrame]:
+    """Write tables of a run, several at a time, and return them as stored.
+
+    ``partitioned`` names the column by whose values a table's files are kept
+    apart. Rows of one value go to few tasks, but to more than one if they are
+    many, so the files are neither tiny nor written by a single task.
+    """
     def write(name: str) -> DataFrame:
         df = conform(frames[name], schemas[name]) if schemas else frames[name]
         path = table_path(root, layer, name, run)
-        df.write.parquet(path)
-        return df.sparkSession.read.schema(df.schema).parquet(path)
+        by = (partitioned or {}).get(name)
+        if by is None:
+            df.write.parquet(path)
+        else:
+            df.hint("rebalance", by).write.partitionBy(by).parquet(path)
+        found = df.sparkSession.read.schema(df.schema).parquet(path)
+        if by is not None and found.isEmpty():
+            # Without rows there is no file yet, and none to tell readers the columns.
+            df.limit(0).drop(by).write.parquet(f"{path}/{by}=__HIVE_DEFAULT_PARTITION__")
+        return found
 
     with ThreadPoolExecutor(WRITERS) as pool:
         return dict(zip(frames, pool.map(inheritable_thread_target(write), frames)))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from conftest import data_dir
 from strata.plans import jobs
 from strata.plans.silver import build_silver
+from strata.plans.warehouse import Warehouse
 from strata.sources.extracts import read_extract
 from strata.sources.schemas import CRM_SALES_DETAILS, GOLD, SILVER, SOURCES
 from strata.sources.tables import read_table, unused_runs
@@ -59,6 +60,32 @@ def test_refresh_counts_reruns_reports_and_findings(spark, scratch):
         "bronze": 24, "silver": 30, "gold": 5}
 
 
+def test_one_month_of_the_stored_fact_reads_only_its_files(spark, scratch):
+    source, schema = data_dir("sf0.001"), GOLD["fact_sales"]
+    jobs.refresh_warehouse(spark, source, scratch)
+    fact = read_table(spark, scratch, "gold", "fact_sales", schema)
+    months = fact.groupBy("order_month", F.date_format("order_date", "yyyyMM").cast("int").alias("want")).count().collect()
+    assert all(r.order_month == r.want for r in months) and len(months) > 2
+    assert any(r.order_month is None for r in months)  # undated lines are kept
+    assert sum(r["count"] for r in months) == Warehouse.from_extracts(spark, source).star.fact.count()
+    month = max(r.order_month for r in months if r.order_month)
+    for table in (fact, spark.table("fact_sales")):
+        plan = table.where(F.col("order_month") == month)._jdf.queryExecution().executedPlan().toString()
+        assert "(order_month#" in plan.split("PartitionFilters")[1].split("PushedFilters")[0]
+    assert {r.f.count(f"order_month={month}/") for r in fact.where(F.col("order_month") == month).select(
+        F.col("_metadata.file_path").alias("f")).collect()} == {1}
+
+
+def test_a_warehouse_without_sales_has_an_empty_fact(spark, scratch):
+    for name, schema in SOURCES.items():
+        table = spark.read.schema(schema).parquet(f"{data_dir('sf0.001')}/{name}.parquet")
+        (table.limit(0) if name == jobs.SALES else table).write.parquet(f"{scratch}/none/{name}.parquet")
+    for source in (f"{scratch}/none", data_dir("sf0.001"), f"{scratch}/none"):
+        counts = {r.table: r.row_count for r in jobs.refresh_warehouse(spark, source, f"{scratch}/w").collect()}
+        assert spark.table("fact_sales").count() == counts["fact_sales"]
+    assert counts["fact_sales"] == 0
+
+
 def test_bronze_counts_long_values(spark, scratch):
     got = {r.table: r for r in jobs.load_bronze(spark, data_dir("odd"), scratch).collect()}
     assert set(got) == set(SOURCES)
