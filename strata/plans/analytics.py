@@ -519,12 +519,15 @@ def bought_together(sales: DataFrame) -> DataFrame:
     """
     baskets = stored(sales.select("sls_ord_num", "sls_prd_key").distinct(), "baskets")
     n_orders = baskets.agg(F.countDistinct("sls_ord_num")).first()[0]
-    other = baskets.select(F.col("sls_ord_num").alias("same_order"), F.col("sls_prd_key").alias("product_b"))
-    pairs = (baskets.join(other, (F.col("sls_ord_num") == F.col("same_order"))
+    orders = stored(baskets.groupBy("sls_prd_key").agg(F.count(F.lit(1)).alias("orders")).where(F.col("orders") >= 2),
+                    "orders-per-product")
+    # A product of a single order shares no two orders with any other, so it needs no pairs.
+    again = baskets.join(orders, "sls_prd_key", "left_semi")
+    other = again.select(F.col("sls_ord_num").alias("same_order"), F.col("sls_prd_key").alias("product_b"))
+    pairs = (again.join(other, (F.col("sls_ord_num") == F.col("same_order"))
                           & (F.col("sls_prd_key") < F.col("product_b")))
              .groupBy(F.col("sls_prd_key").alias("product_a"), "product_b")
              .agg(F.count(F.lit(1)).alias("orders_together")).where(F.col("orders_together") >= 2))
-    orders = stored(baskets.groupBy("sls_prd_key").agg(F.count(F.lit(1)).alias("orders")), "orders-per-product")
     for side in ("a", "b"):
         pairs = lookup_join(pairs, orders.withColumnRenamed("orders", f"orders_{side}"), f"product_{side}",
                             "sls_prd_key", [f"orders_{side}"])
