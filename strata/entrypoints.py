@@ -13,7 +13,8 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
-from strata.plans import analytics, checks, jobs, quarantine, reports
+from strata.operators.profile import profile_tables
+from strata.plans import analytics, checks, forecast, jobs, quarantine, reconciliation, reports
 from strata.plans.warehouse import Warehouse
 from strata.sources.tables import make_current, new_run, write_tables
 
@@ -181,6 +182,15 @@ def bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.bought_together(_warehouse(spark, source_dir).bronze["crm_sales_details"])
 
 
+def sales_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    return forecast.sales_forecast(_star(spark, source_dir))
+
+
+def revenue_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    w = _warehouse(spark, source_dir)
+    return reconciliation.revenue_reconciliation(w.bronze["crm_sales_details"], w.star.fact)
+
+
 # --- reports ------------------------------------------------------------------------------
 
 
@@ -195,6 +205,10 @@ def report_products(spark: SparkSession, source_dir: str) -> DataFrame:
 # --- data-quality checks ------------------------------------------------------------------
 
 
+def profile_extracts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return profile_tables(_warehouse(spark, source_dir).bronze)
+
+
 def dq_null_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     return checks.dq_null_keys(_warehouse(spark, source_dir).bronze)
 
