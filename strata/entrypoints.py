@@ -14,9 +14,8 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 
 from strata.operators.profile import profile_tables
-from strata.plans import analytics, checks, forecast, jobs, quarantine, reconciliation, reports
+from strata.plans import analytics, checks, forecast, jobs, reconciliation, reports
 from strata.plans.warehouse import Warehouse
-from strata.sources.tables import make_current, new_run, write_tables
 
 
 def _warehouse(spark: SparkSession, source_dir: str) -> Warehouse:
@@ -315,11 +314,8 @@ def approx_top_products(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def sales_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
     """Quarantined sales lines, written to the quarantine layer and read back."""
-    w, root, run = _warehouse(spark, source_dir), warehouse_root(spark, source_dir), new_run()
-    lines = quarantine.sales_quarantine(w.silver["crm_sales_details"], w.star)
-    stored = write_tables({"sales_quarantine": lines}, root, "quarantine", run)
-    make_current(spark, root, "quarantine", run)
-    return stored["sales_quarantine"]
+    w = _warehouse(spark, source_dir)
+    return jobs.store_quarantine(spark, warehouse_root(spark, source_dir), w.silver["crm_sales_details"], w.star)
 
 
 # --- load jobs ------------------------------------------------------------------------------------

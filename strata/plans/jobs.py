@@ -3,9 +3,11 @@
 Every job writes a complete new run of its layer (see ``sources.tables``), with
 the findings of the layer's checks beside the tables, and switches readers to it
 last. Sales lines can also be delivered in between (``deliver_sales``); they are
-kept in bronze, so that later silver loads take them in. Findings never stop a load. A failure (a changed extract, a value that
-does not fit its type) raises, and leaves the layer at its last complete run;
-rerunning from the start or from the failed layer gives what one clean run does.
+kept in bronze, so that later silver loads take them in. Customers can be
+erased (``erase_customers``); what arrives later is loaded without them.
+Findings never stop a load. A failure (a changed extract, a value that does not
+fit its type) raises, and leaves the layer at its last complete run; rerunning
+from the start or from the failed layer gives what one clean run does.
 What a job returns is finished and does not depend on later loads.
 """
 
@@ -19,10 +21,12 @@ from pyspark.sql import functions as F
 from strata.operators.keys import Keyed
 from strata.operators.quality import row_counts
 from strata.plans import checks, reports
+from strata.plans.erasure import ids_and_keys, without_buyers, without_customers
 from strata.plans.gold import GOLD_TABLES, Star, build_star, with_order_month
+from strata.plans.quarantine import sales_quarantine
 from strata.plans.silver import LoadParams, build_silver, silver_sales_columns
 from strata.sources.extracts import read_extracts
-from strata.sources.schemas import GOLD, PARTITIONED, SILVER, SOURCES, TEXT_WIDTH
+from strata.sources.schemas import ERASED, GOLD, PARTITIONED, SILVER, SOURCES, TEXT_WIDTH
 from strata.sources.tables import (
     Current,
     current,
@@ -31,6 +35,7 @@ from strata.sources.tables import (
     new_run,
     publish,
     read_table,
+    unused_runs,
     write_tables,
 )
 
@@ -56,6 +61,12 @@ def long_value_rows(df: DataFrame, width: int = TEXT_WIDTH) -> Column:
     return F.count_if(too_long if too_long is not None else F.lit(False))
 
 
+def _write_bronze(tables: dict[str, DataFrame], root: str, run: str) -> dict[str, DataFrame]:
+    bronze = write_tables(tables, root, "bronze", run, SOURCES)
+    write_tables({SUITES["bronze"]: checks.dq_suite_bronze(bronze)}, root, "bronze", run)
+    return bronze
+
+
 def load_bronze(spark: SparkSession, source_dir: str, root: str, fmt: str = "parquet"
                 ) -> DataFrame:
     """Load the six extracts untransformed into bronze tables.
@@ -63,11 +74,10 @@ def load_bronze(spark: SparkSession, source_dir: str, root: str, fmt: str = "par
     Each extract must have its declared columns and types (a difference, or a
     value that does not fit, fails the load) and is written whole. Output:
     ``(table, row_count, long_value_rows)``; values wider than the sources
-    declare are loaded, and counted.
+    declare are loaded, and counted. Erased customers are left out.
     """
-    run = new_run()
-    bronze = write_tables(read_extracts(spark, source_dir, fmt), root, "bronze", run, SOURCES)
-    write_tables({SUITES["bronze"]: checks.dq_suite_bronze(bronze)}, root, "bronze", run)
+    run, extracts, gone = new_run(), read_extracts(spark, source_dir, fmt), erased_customers(spark, root)
+    bronze = _write_bronze(without_customers(extracts, gone) if gone else extracts, root, run)
     out = finished(reduce(DataFrame.unionByName, [
         df.agg(F.count(F.lit(1)).alias("row_count"),
                long_value_rows(df).cast("bigint").alias("long_value_rows"))
@@ -101,6 +111,8 @@ def deliver_sales(lines: DataFrame, root: str, delivery: str, params: LoadParams
     bronze load replaces all deliveries, since its extracts are complete.
     """
     spark, run = lines.sparkSession, new_run()
+    gone = erased_customers(spark, root)
+    lines = without_buyers(lines, gone) if gone else lines
     raw = write_tables({SALES: lines}, root, "bronze", run, SOURCES)[SALES]
     make_current(spark, root, "bronze", run, delivery=delivery, table=SALES)
     run = new_run()
@@ -159,6 +171,72 @@ def refresh_warehouse(spark: SparkSession, source_dir: str, root: str,
     return finished(reduce(DataFrame.unionByName, counts))
 
 
+def store_quarantine(spark: SparkSession, root: str, sales: DataFrame, star: Star) -> DataFrame:
+    """Set aside the cleansed ``sales`` lines that stay unusable, in place of those set aside before."""
+    run = new_run()
+    lines = write_tables({"sales_quarantine": sales_quarantine(sales, star)}, root, "quarantine", run)
+    make_current(spark, root, "quarantine", run)
+    return lines["sales_quarantine"]
+
+
+def erased_customers(spark: SparkSession, root: str) -> DataFrame | None:
+    """Ids and keys of all customers erased from this warehouse, if there are any."""
+    now = current(spark, root, "erasures")
+    return read_table(spark, root, "erasures", "customers", ERASED, now) if now.runs("customers") else None
+
+
+def erase_customers(spark: SparkSession, root: str, requests: DataFrame, params: LoadParams = LoadParams()) -> DataFrame:
+    """Erase the customers whose ``cst_id`` is in ``requests`` from all that readers of the warehouse get.
+
+    Bronze loses their rows, and their sales lines lose the customer id but
+    stay. Silver, gold, the reports and the quarantined lines are built anew
+    from that. Later loads and deliveries leave these customers out too. An
+    erasure that stopped can be run again. No load or delivery may run meanwhile.
+
+    The replaced runs still hold the customers, and are not removed here:
+    remove the folders that ``replaced_runs`` names to finish the erasure.
+
+    Output: ``(table, erased_rows, remaining_rows)`` for the tables of bronze
+    that hold customers; erased rows of the sales are lines that lost their id.
+    """
+    before = _read_layer(spark, root, "bronze", SOURCES)
+    # Written first, so that no later load brings anyone back, even if this job stops here.
+    run = new_run()
+    write_tables({"customers": ids_and_keys(requests, before["crm_cust_info"])}, root, "erasures", run, {"customers": ERASED})
+    make_current(spark, root, "erasures", run, delivery=run, table="customers")
+
+    run = new_run()
+    after = _write_bronze(without_customers(before, erased_customers(spark, root)), root, run)
+
+    def rows(name: str, column: Column) -> DataFrame:
+        held = before[name].select(column.alias("held"), F.lit(0).alias("now")).unionByName(
+            after[name].select(column.alias("held"), F.lit(1).alias("now")))
+        was, is_now = (F.count(F.when(F.col("now") == now, F.col("held"))) for now in (0, 1))
+        return held.agg((was - is_now).alias("erased_rows"), F.count_if(F.col("now") == 1).alias("remaining_rows")
+                        ).select(F.lit(name).alias("table"), "erased_rows", "remaining_rows")
+
+    out = finished(reduce(DataFrame.unionByName, [
+        rows("crm_cust_info", F.lit(1)), rows("erp_cust_az12", F.lit(1)), rows("erp_loc_a101", F.lit(1)),
+        rows(SALES, F.col("sls_cust_id"))]))
+    make_current(spark, root, "bronze", run)
+    load_silver(spark, root, params)
+    load_gold(spark, root, params)
+    if current(spark, root, "quarantine").load:
+        gold = _read_layer(spark, root, "gold", GOLD)
+        customers, products = (Keyed(gold[t], gold[t].count()) for t in ("dim_customers", "dim_products"))
+        store_quarantine(spark, root, read_table(spark, root, "silver", SALES, SILVER[SALES]),
+                         Star(customers, products, gold["fact_sales"]))
+    return out
+
+
+def replaced_runs(spark: SparkSession, root: str) -> list[str]:
+    """Folders of tables with customers or sales that readers no longer get, in all layers."""
+    tables = {"bronze": SOURCES, "silver": SILVER, "gold": [*GOLD_TABLES, *REPORTS],
+              "quarantine": ["sales_quarantine"] if current(spark, root, "quarantine").load else []}
+    return [folder for layer, names in tables.items() for name in names
+            for folder in unused_runs(spark, root, layer, name)]
+
+
 def stored_reports(spark: SparkSession, root: str) -> DataFrame:
     """The stored reports with their rows and total sales."""
     return finished(reduce(DataFrame.unionByName, [

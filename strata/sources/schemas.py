@@ -65,6 +65,9 @@ SOURCES: dict[str, StructType] = {
     "erp_px_cat_g1v2": ERP_PX_CAT_G1V2,
 }
 
+#: Ids and business keys of customers who were erased; a row has one of them.
+ERASED = _columns("cst_id bigint, cst_key string")
+
 _STAMP = ", dwh_create_date timestamp_ntz"
 
 SILVER: dict[str, StructType] = {

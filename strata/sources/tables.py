@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-LAYERS = ("bronze", "silver", "gold", "quarantine")
+LAYERS = ("bronze", "silver", "gold", "quarantine", "erasures")
 #: Tables of a layer that are written at the same time.
 WRITERS = 4
 LOG = "run string, delivery string, `table` string, taken_in array<string>"
