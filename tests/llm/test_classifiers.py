@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from strata.llm.labelled import id_fold, training_texts
-from strata.llm.quality_ranking import rank_quality
+from strata.llm.quality_ranking import features, fit_ranking, rank_quality
 from strata.llm.toxicity import ToxicityModel, find_toxic, segments
 
 SCHEMA = "doc_id long, text string, score string, label int"
@@ -64,6 +64,23 @@ def test_quality_of_held_out_texts(spark):
     assert rank_quality(docs.where("false"), labels).collect() == []
 
 
+def test_ranking_learns_from_every_pair(spark):
+    """The weights minimise the loss over all pairs, also with few bad texts among very many."""
+    rng, width = np.random.default_rng(5), len(features(""))
+    x = rng.normal(size=(25_001, width))
+    label = np.ones(len(x), dtype=int)
+    label[:40] = 0
+    x[:40, 0] -= 1
+    got = fit_ranking(spark.createDataFrame([(a.tolist(), int(b)) for a, b in zip(x, label)], "x array<double>, label int"))
+    assert np.allclose(got.mean, x.mean(axis=0)) and np.allclose(got.scale, x.std(axis=0) + 1e-6)
+    z = got.scaled(x)
+    gradient = 1e-3 * got.weights
+    for bad in z[:40]:
+        upset = 1 / (1 + np.exp((z[40:] - bad) @ got.weights))
+        gradient = gradient - (upset[:, None] * (z[40:] - bad)).mean(axis=0) / 40
+    assert np.abs(gradient).max() < 1e-3
+
+
 def test_repeated_ids_count_once_in_the_training_sample(spark):
     docs = spark.range(20_000).selectExpr("id % 40 AS doc_id", "concat('text ', id % 80) AS text")
     labels = spark.range(500).selectExpr("id % 50 AS doc_id", "CAST(id % 100 < 50 AS INT) AS toxic")
