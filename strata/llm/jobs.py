@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from strata.llm.byte_bpe import encoding_summary
 from strata.llm.collocations import mine_phrases
 from strata.llm.exact_dedup import exact_duplicates
-from strata.llm.mixing import plan_mix
+from strata.llm.mixing import mix_summary
 from strata.llm.quality_ranking import rank_quality
 from strata.llm.repetition import apply_quality_rules
 from strata.llm.secret_scan import secret_summary
@@ -54,8 +54,8 @@ def score_quality(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def plan_source_mix(spark: SparkSession, source_dir: str) -> DataFrame:
-    """How many words of each document a mix by source weights takes."""
-    return plan_mix(table(spark, source_dir, "documents"))
+    """Mix all documents by source weights along the curriculum: what the mix holds of each, and where."""
+    return mix_summary(table(spark, source_dir, "documents"))
 
 
 def check_quality_rules(spark: SparkSession, source_dir: str) -> DataFrame:

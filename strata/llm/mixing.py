@@ -131,6 +131,16 @@ def plan_mix(docs: DataFrame, mix: Mix = Mix(), *, row: str = "doc_id") -> DataF
                     F.aggregate("passes", F.lit(0).cast("long"), lambda n, p: n + p["words"]).alias("taken"), "passes"))
 
 
+def in_training_order(rows: DataFrame, plan: DataFrame) -> DataFrame:
+    """The documents of numbered ``rows`` that ``plan`` uses, in training order: ``row``, ``position`` and ``doc``."""
+    uses = plan.select("row", "size", F.explode("passes").alias("use")).where("2 * use.words >= size")
+    # Positions lie between 0 and 1, so equal ranges need no sample, and the join runs once.
+    parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    part = F.least(F.floor(F.col("position") * parts), F.lit(parts - 1)).cast("int")
+    return (rows.join(uses.select("row", "use.position"), "row")
+            .repartitionById(parts, part).sortWithinPartitions("position", "doc.doc_id"))
+
+
 def mixed(docs: DataFrame, mix: Mix = Mix()) -> DataFrame:
     """The documents of the mix in training order, with the columns of ``docs``.
 
@@ -141,10 +151,26 @@ def mixed(docs: DataFrame, mix: Mix = Mix()) -> DataFrame:
     """
     rows = numbered(docs)
     plan = plan_mix(rows.select("row", "doc.doc_id", "doc.source", "doc.text"), mix, row="row")
-    uses = plan.select("row", "size", F.explode("passes").alias("use")).where("2 * use.words >= size")
-    # Positions lie between 0 and 1, so equal ranges need no sample, and the join runs once.
-    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    part = F.least(F.floor(F.col("position") * parts), F.lit(parts - 1)).cast("int")
-    return (rows.join(uses.select("row", "use.position"), "row")
-            .repartitionById(parts, part).sortWithinPartitions("position", "doc.doc_id")
-            .select("doc.*"))
+    return in_training_order(rows, plan).select("doc.*")
+
+
+def mix_summary(docs: DataFrame, mix: Mix = Mix()) -> DataFrame:
+    """Mix the documents, and tell for each row of ``docs`` what the mix holds of it.
+
+    Returns ``doc_id``, ``size``, ``source_size`` and ``target`` as planned,
+    ``taken`` (its words in the mixed documents, repeats counted) and
+    ``passes``, an array with the ``place``, the training ``position`` (0 to 1)
+    and the ``words`` of each time it comes.
+    Places grow along the training order, with gaps.
+    """
+    rows = numbered(docs)
+    plan = stored(plan_mix(rows.select("row", "doc.doc_id", "doc.source", "doc.text"), mix, row="row"), "mix-plan")
+    # The places are those of the sorted documents, so these are really brought in order.
+    came = stored(in_training_order(rows, plan).select(
+        "row", F.regexp_count(whole_text("doc.text"), F.lit(WORD)).cast("long").alias("words"), "position",
+        F.monotonically_increasing_id().alias("place")), "mixed-documents")
+    passes = came.groupBy("row").agg(F.sum("words").alias("taken"),
+                                     F.sort_array(F.collect_list(F.struct("place", "position", "words"))).alias("passes"))
+    return (rows.select("row", "doc.doc_id").join(plan.drop("taken", "passes"), "row").join(passes, "row", "left")
+            .select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"),
+                    F.coalesce("passes", F.array()).alias("passes")))

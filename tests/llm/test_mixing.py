@@ -6,7 +6,7 @@ import random
 
 import pytest
 
-from strata.llm.mixing import EVEN, FALLING, RISING, Mix, mixed, plan_mix, targets
+from strata.llm.mixing import EVEN, FALLING, RISING, Mix, mix_summary, mixed, plan_mix, targets
 
 SCHEMA = "doc_id long, text string, source string, passes int"
 
@@ -73,6 +73,17 @@ def test_mixed_documents_come_in_order_and_whole(spark):
         assert abs(words - own[0].target) <= max(r.size for r in own) / 2 + 1
 
 
+def test_summary_tells_what_the_mixed_documents_hold(spark, scratch):
+    rows = some_rows(100)
+    docs(spark, rows).write.parquet(f"{scratch}/docs")
+    d = spark.read.parquet(f"{scratch}/docs")
+    got, order = mix_summary(d).collect(), [r.doc_id for r in mixed(d).collect()]
+    assert len(got) == len(rows)
+    assert [i for _, i in sorted((p.place, r.doc_id) for r in got for p in r.passes)] == order
+    for r in got:
+        assert r.taken == sum(p.words for p in r.passes) == r.size * order.count(r.doc_id)
+
+
 def test_rows_without_an_id_keep_to_the_targets(spark):
     rows = [(None if i % 3 else i // 30, f"t{i} " * (1 + i % 50), "abc"[i % 7 % 3]) for i in range(600)]
     sizes = [sum(len(t.split()) for _, t, s in rows if s == name) for name in "abc"]
@@ -86,3 +97,4 @@ def test_rows_without_an_id_keep_to_the_targets(spark):
 
 def test_no_rows(spark):
     assert plan_mix(docs(spark, [])).collect() == [] and mixed(docs(spark, [])).collect() == []
+    assert mix_summary(docs(spark, [])).collect() == []
