@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.operators.cleanse import repaired_amount_expr
+from strata.session import stored
 
 
 def _step(name: str, lines: Column, amount: Column) -> Column:
@@ -18,6 +19,19 @@ def _steps(totals: DataFrame) -> DataFrame:
     return totals.select(F.explode(F.array(*totals.columns)).alias("s")).select("s.*")
 
 
+def repeated_rows(df: DataFrame) -> DataFrame:
+    """The rows of ``df`` that it holds more than once, each once, with their number in ``lines``.
+
+    Rows are first counted by a hash, which is all that is shuffled of most of
+    them. Only those that share theirs are then compared in full.
+    """
+    row_hash = F.xxhash64(*df.columns)
+    shared = stored(df.groupBy(row_hash.alias("_hash")).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("_hash"),
+                    "shared-hashes")
+    return (df.join(shared, row_hash == F.col("_hash"), "left_semi").groupBy(*df.columns)
+            .agg(F.count(F.lit(1)).alias("lines")).where("lines > 1"))
+
+
 def revenue_reconciliation(raw_sales: DataFrame, fact: DataFrame) -> DataFrame:
     """Lines and amount of each step between the raw sales lines and the reports.
 
@@ -27,24 +41,21 @@ def revenue_reconciliation(raw_sales: DataFrame, fact: DataFrame) -> DataFrame:
     ``repeated`` tells how much of the source are lines sent again; they stay
     in. Missing amounts count as 0, and every step has its row.
     """
-    # Equal lines are counted together, so one pass over the lines serves the repeats and all other steps.
-    distinct = raw_sales.groupBy(*raw_sales.columns).agg(F.count(F.lit(1)).alias("lines"))
-    sent, lines = F.col("sls_sales"), F.col("lines")
+    sent, more = F.col("sls_sales"), F.col("lines") - 1
     clean = repaired_amount_expr("sls_sales", "sls_quantity", "sls_price").cast("int")
     raw_amount = F.coalesce(sent, F.lit(0)).cast("bigint")
     clean_amount = F.coalesce(clean, F.lit(0)).cast("bigint")
 
     def repair(name: str, which: Column) -> Column:
-        return _step(name, F.sum(F.when(which, lines)),
-                     F.sum(F.when(which, (clean_amount - raw_amount) * lines))).alias(name)
+        return _step(name, F.count_if(which), F.sum(F.when(which, clean_amount - raw_amount))).alias(name)
 
-    before = distinct.agg(
-        _step("source", F.sum(lines), F.sum(raw_amount * lines)).alias("source"),
+    before = raw_sales.agg(
+        _step("source", F.count(F.lit(1)), F.sum(raw_amount)).alias("source"),
         repair("amount_missing", sent.isNull()),
         repair("amount_not_positive", sent <= 0),
         repair("amount_mismatch", (sent > 0) & ~clean.eqNullSafe(sent)),
-        _step("fanout", -F.sum(lines), -F.sum(clean_amount * lines)).alias("fanout"),
-        _step("repeated", F.sum(lines - 1), F.sum(raw_amount * (lines - 1))).alias("repeated"))
+        _step("fanout", -F.count(F.lit(1)), -F.sum(clean_amount)).alias("fanout"))
+    repeats = repeated_rows(raw_sales).agg(_step("repeated", F.sum(more), F.sum(raw_amount * more)).alias("repeated"))
 
     amount, undated = F.col("sales_amount").cast("bigint"), F.col("order_date").isNull()
     after = fact.agg(
@@ -53,5 +64,5 @@ def revenue_reconciliation(raw_sales: DataFrame, fact: DataFrame) -> DataFrame:
         _step("fact", F.count(F.lit(1)), F.sum(amount)).alias("fact"),
         _step("undated", F.count_if(undated), -F.sum(F.when(undated, amount))).alias("undated"),
         _step("reports", F.count_if(~undated), F.sum(F.when(~undated, amount))).alias("reports"))
-    return _steps(before).unionByName(_steps(after)).groupBy("step").agg(
+    return _steps(before).unionByName(_steps(repeats)).unionByName(_steps(after)).groupBy("step").agg(
         F.sum("line_count").alias("line_count"), F.sum("amount").alias("amount"))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from conftest import data_dir
 from strata.plans import reports
 from strata.plans.forecast import sales_forecast
-from strata.plans.reconciliation import revenue_reconciliation
+from strata.plans.reconciliation import repeated_rows, revenue_reconciliation
 from strata.plans.warehouse import Warehouse
 
 
@@ -66,3 +66,10 @@ def test_revenue_steps_of_a_table_without_lines(spark):
     w = Warehouse.from_extracts(spark, data_dir("sf0.001"))
     none = revenue_reconciliation(w.bronze["crm_sales_details"].limit(0), w.star.fact.limit(0)).collect()
     assert len(none) == 9 and {tuple(r)[1:] for r in none} == {(0, 0)}
+
+
+def test_repeated_rows_are_told_from_others_with_the_same_hash(spark):
+    # Made-up rows; a NULL leaves a hash as it is, so the first two kinds share theirs.
+    rows = [(1, None)] * 3 + [(None, 1)] + [(None, None)] * 2 + [(2, 1)]
+    got = repeated_rows(spark.createDataFrame(rows, "a int, b int")).collect()
+    assert {tuple(r) for r in got} == {(1, None, 3), (None, None, 2)} and len(got) == 2
