@@ -3,11 +3,18 @@ small dimensions, and column pruning down to the Parquet scan."""
 
 from __future__ import annotations
 
+import os
+from contextlib import contextmanager
+from dataclasses import replace
+from urllib.parse import urlparse
+
 import pytest
 
 from conftest import data_dir
 from strata.plans import analytics, reports
+from strata.plans.quarantine import sales_quarantine
 from strata.plans.warehouse import Warehouse
+from strata.session import checkpoint_root
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "MapInPandas",
                 "FlatMapGroupsInPandas")
@@ -59,3 +66,19 @@ def test_sales_lines_are_scanned_once_without_broadcasts(spark, star, build):
     assert len([x for x in plan.splitlines() if "Scan parquet" in x and "sls_prd_key" in x]) == 1
     assert "BroadcastHashJoin" not in plan
     assert not tracker.getJobIdsForGroup("planning")
+
+
+@contextmanager
+def broadcasts_up_to(spark, size):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", size)
+    try:
+        yield
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_lines_meet_large_customers_with_product_keys_instead_of_texts(spark, star):
+    with broadcasts_up_to(spark, -1):
+        joins = [x for x in plan_text(star.fact.select("*")).splitlines() if "SortMergeJoin" in x]
+    assert len(joins) == 2 and "sls_cust_id" in joins[0] and "sls_prd_key" in joins[1]  # the last join comes first
