@@ -82,3 +82,12 @@ def test_lines_meet_large_customers_with_product_keys_instead_of_texts(spark, st
     with broadcasts_up_to(spark, -1):
         joins = [x for x in plan_text(star.fact.select("*")).splitlines() if "SortMergeJoin" in x]
     assert len(joins) == 2 and "sls_cust_id" in joins[0] and "sls_prd_key" in joins[1]  # the last join comes first
+
+
+def test_countries_and_categories_come_with_the_keys(spark, star):
+    with broadcasts_up_to(spark, -1):
+        plan = plan_text(analytics.country_category_yearly(star))
+    assert plan.count("SortMergeJoin") == 2
+    stored = replace(star, sales=None)  # joins them to the fact
+    assert (sorted(map(repr, analytics.country_category_yearly(star).collect()))
+            == sorted(map(repr, analytics.country_category_yearly(stored).collect())))
