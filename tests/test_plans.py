@@ -91,3 +91,10 @@ def test_countries_and_categories_come_with_the_keys(spark, star):
     stored = replace(star, sales=None)  # joins them to the fact
     assert (sorted(map(repr, analytics.country_category_yearly(star).collect()))
             == sorted(map(repr, analytics.country_category_yearly(stored).collect())))
+
+
+def test_quarantine_does_not_shuffle_the_lines_for_large_dimensions(spark):
+    w = Warehouse.from_extracts(spark, data_dir("sf0.01"))
+    with broadcasts_up_to(spark, 5000):
+        plan = plan_text(sales_quarantine(w.silver["crm_sales_details"], w.star))
+    assert "Exchange hashpartitioning" not in plan
