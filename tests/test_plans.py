@@ -98,3 +98,10 @@ def test_quarantine_does_not_shuffle_the_lines_for_large_dimensions(spark):
     with broadcasts_up_to(spark, 5000):
         plan = plan_text(sales_quarantine(w.silver["crm_sales_details"], w.star))
     assert "Exchange hashpartitioning" not in plan
+
+
+def test_product_report_on_a_stored_fact_makes_no_copy_of_it(spark, star):
+    folder = urlparse(checkpoint_root(spark)).path
+    before = set(os.listdir(folder))
+    reports.report_products(replace(star, sales=None))
+    assert set(os.listdir(folder)) == before
