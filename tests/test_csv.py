@@ -8,7 +8,7 @@ import random
 import pytest
 
 from strata.sources.csv import ingest_csv
-from strata.sources.schemas import CRM_CUST_INFO
+from strata.sources.schemas import CRM_CUST_INFO, ERP_LOC_A101
 
 COLUMNS = len(CRM_CUST_INFO.fields)
 
@@ -42,3 +42,12 @@ def test_ranges_of_any_size_give_the_same_rows(spark, tmp_path, range_bytes, end
     finally:
         for k, v in before.items():
             spark.conf.set(k, v)
+
+
+def test_lines_are_not_shuffled_to_learn_where_records_begin(spark, tmp_path):
+    # Made-up customers.
+    (tmp_path / "a.csv").write_text("any,header\n" + "".join(f'CU-{i},"US"\n' for i in range(1000)))
+    rows = ingest_csv(spark, str(tmp_path), ERP_LOC_A101)
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+    assert rows.distinct().count() == 1000
