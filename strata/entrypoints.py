@@ -182,7 +182,7 @@ def bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def sales_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
-    return forecast.sales_forecast(_star(spark, source_dir))
+    return forecast.sales_forecast(_star(spark, source_dir).without_customer_keys())
 
 
 def revenue_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:

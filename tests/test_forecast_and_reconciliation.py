@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 from conftest import data_dir
 from strata.plans import reports
 from strata.plans.forecast import sales_forecast
+from strata.plans.gold import build_star
 from strata.plans.reconciliation import repeated_rows, revenue_reconciliation
 from strata.plans.warehouse import Warehouse
+from strata.sources.schemas import SILVER
 
 
 def distance(a: Counter, b: Counter) -> float:
@@ -48,6 +50,20 @@ def test_sales_of_the_trial_year_do_not_change_its_forecast(spark):
     assert was == pytest.approx(now) and tripled == 3 * sold > 0
 
 
+def test_lines_without_customer_keys_are_those_of_the_fact(spark):
+    # Made-up rows: customer 1 has two birthdates, so the dimension holds it twice and repeats its lines.
+    rows = {"crm_cust_info": [{"cst_id": i, "cst_key": f"C{i}"} for i in (1, 2)], "erp_cust_az12": [{"cid": "C1"}, {"cid": "C1"}],
+            "crm_prd_info": [{"prd_key": "P", "prd_id": 1}],
+            "crm_sales_details": [{"sls_cust_id": c, "sls_prd_key": p, "sls_sales": n}
+                                  for n, (c, p) in enumerate([(1, "P"), (2, "P"), (3, "P"), (None, "P"), (1, None), (1, "P")])]}
+    star = build_star({t: spark.createDataFrame([tuple(r.get(c) for c in schema.names) for r in rows.get(t, [])], schema)
+                       for t, schema in SILVER.items()})
+    lines, customers = star.without_customer_keys().fact, set(star.dim_customers.inputFiles())
+    assert customers & set(star.fact.inputFiles()) and not customers & set(lines.inputFiles())
+    found = Counter(map(tuple, lines.collect()))
+    assert found == Counter(map(tuple, star.fact.drop("customer_key").collect())) and found.total() == 9
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_revenue_steps_add_up_to_the_reports(spark, folder):
     w = Warehouse.from_extracts(spark, data_dir(folder))
