@@ -35,6 +35,8 @@ _BREAKS = ".,;:!?\n\x0b\x0c\r"
 _ROW_BITS = 32768
 #: What a task adds up before it sends counts on: words read, and different phrases.
 _HELD_WORDS, _HELD_PHRASES = 1_000_000, 200_000
+#: Bytes of text that a task takes apart at once. Its words and phrases take up to a hundred times as much.
+_SLICE = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -109,7 +111,7 @@ def count_words_and_pairs(docs: DataFrame, least: int) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, held, counts, pairs = _Keys(), 0, defaultdict(Counter), defaultdict(list)
-        for batch in in_slices(batches):
+        for batch in in_slices(batches, most_bytes=_SLICE):
             for lang, seed, text in _languages(batch):
                 words, keys = _read(text, known)
                 counts[lang].update(words)
@@ -150,7 +152,7 @@ def count_phrases(docs: DataFrame, table: np.ndarray, rules: Phrases) -> DataFra
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, frequent, counts = _Keys(), shared.value, defaultdict(Counter)
-        for batch in in_slices(batches):
+        for batch in in_slices(batches, most_bytes=_SLICE):
             for lang, seed, text in _languages(batch):
                 words, keys = _read(text, known)
                 pairs = _pair_keys(keys, seed)
