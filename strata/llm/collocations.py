@@ -33,8 +33,10 @@ _TOKENS = re.compile(r"[.,;:!?\x0A-\x0D]|[^\x20\x09.,;:!?\x0A-\x0D]+")
 _BREAKS = ".,;:!?\n\x0b\x0c\r"
 #: Bits in a row of Spark's bitmap aggregate.
 _ROW_BITS = 32768
-#: What a task adds up before it sends counts on: words read, and different phrases.
-_HELD_WORDS, _HELD_PHRASES = 1_000_000, 200_000
+#: Words that a task reads before it sends their counts on.
+_HELD_WORDS = 1_000_000
+#: Rows that a task sends on at once.
+_SENT_ROWS = 50_000
 #: Bytes of text that a task takes apart at once. Its words and phrases take up to a hundred times as much.
 _SLICE = 1_000_000
 
@@ -86,9 +88,9 @@ def _languages(batch: pa.RecordBatch) -> Iterator[tuple[str, int, str]]:
         yield lang, xxhash.xxh64_intdigest(lang), "\n".join(found)
 
 
-def _sent(batch: pa.RecordBatch, rows: int = 50_000) -> Iterator[pa.RecordBatch]:
+def _sent(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     """A batch in parts, so that neither side has to hold a copy of the whole."""
-    return (batch.slice(i, rows) for i in range(0, batch.num_rows, rows))
+    return (batch.slice(i, _SENT_ROWS) for i in range(0, batch.num_rows, _SENT_ROWS))
 
 
 def count_words_and_pairs(docs: DataFrame, least: int) -> DataFrame:
@@ -140,18 +142,17 @@ def pair_table(pairs: DataFrame, bits: int) -> np.ndarray:
     return table.ravel()
 
 
-def count_phrases(docs: DataFrame, table: np.ndarray, rules: Phrases) -> DataFrame:
-    """``(lang, phrase, n)`` of each phrase of two words or more that occurs often enough."""
+def longest_candidates(docs: DataFrame, table: np.ndarray, rules: Phrases) -> DataFrame:
+    """``(lang, phrase, size)`` of the longest phrase made of frequent pairs that begins at each word.
+
+    The shorter ones that begin there are its beginnings, so there is at most
+    one row for each word of the texts, however many phrases are frequent.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(table)
     bits = rules.table_bits
 
-    def rows(lang: str, found: Counter[str]) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays(
-            [pa.array([lang] * len(found), pa.string()), pa.array(found.keys(), pa.string()),
-             pa.array(found.values(), pa.int64())], names=["lang", "phrase", "n"])
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, frequent, counts = _Keys(), shared.value, defaultdict(Counter)
+        known, frequent = _Keys(), shared.value
         for batch in in_slices(batches, most_bytes=_SLICE):
             for lang, seed, text in _languages(batch):
                 words, keys = _read(text, known)
@@ -161,17 +162,27 @@ def count_phrases(docs: DataFrame, table: np.ndarray, rules: Phrases) -> DataFra
                 starts = np.flatnonzero((pairs != 0) & (frequent[place >> np.uint64(3)] >> (place & np.uint64(7)) & 1 == 1))
                 pair_at = np.zeros(len(keys) + rules.longest, dtype=bool)
                 pair_at[starts] = True
-                for n in range(2, rules.longest + 1):
-                    counts[lang].update([" ".join(words[i:i + n]) for i in starts.tolist()])
-                    starts = starts[pair_at[starts + n - 1]]
-            if sum(map(len, counts.values())) > _HELD_PHRASES:
-                for lang in list(counts):
-                    yield from _sent(rows(lang, counts.pop(lang)))
-        for lang in list(counts):
-            yield from _sent(rows(lang, counts.pop(lang)))
+                sizes, grows = np.full(len(starts), 2, np.int32), np.ones(len(starts), dtype=bool)
+                for n in range(1, rules.longest - 1):
+                    grows &= pair_at[starts + n]
+                    sizes += grows
+                for i in range(0, len(starts), _SENT_ROWS):
+                    size = sizes[i:i + _SENT_ROWS]
+                    ends = zip(starts[i:i + _SENT_ROWS].tolist(), (starts[i:i + _SENT_ROWS] + size).tolist())
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.repeat(pa.scalar(lang, pa.string()), len(size)),
+                         pa.array([" ".join(words[a:b]) for a, b in ends], pa.string()), pa.array(size)],
+                        names=["lang", "phrase", "size"])
+
+    return docs.mapInArrow(run, "lang string, phrase string, size int")
 
-    return (docs.mapInArrow(run, "lang string, phrase string, n bigint").groupBy("lang", "phrase")
-            .agg(F.sum("n").alias("n")).where(F.col("n") >= rules.least))
+
+def count_phrases(docs: DataFrame, table: np.ndarray, rules: Phrases) -> DataFrame:
+    """``(lang, phrase, n)`` of each phrase of two words or more that occurs often enough."""
+    return (longest_candidates(docs, table, rules)
+            .select("lang", "phrase", F.explode(F.sequence(F.lit(2), "size")).alias("k"))
+            .groupBy("lang", F.expr("substring_index(phrase, ' ', k)").alias("phrase"))
+            .agg(F.count("*").alias("n")).where(F.col("n") >= rules.least))
 
 
 # --- scoring --------------------------------------------------------------------------

@@ -9,7 +9,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from strata.llm.collocations import Phrases, mine_phrases, pair_table
+from strata.llm.collocations import Phrases, longest_candidates, mine_phrases, pair_table
 
 
 def plain(rows, rules: Phrases) -> list[tuple]:
@@ -61,3 +61,12 @@ def test_the_table_has_exactly_the_bits_of_its_pairs(spark):
     bits, pairs = 1 << 17, [0, 1, -1, 32767, 32768, -(1 << 63), 987654321987]
     table = pair_table(spark.createDataFrame([(p,) for p in pairs], "pair long"), bits)
     assert np.flatnonzero(np.unpackbits(table, bitorder="little")).tolist() == sorted({p % bits for p in pairs})
+
+
+def test_a_word_begins_one_candidate_however_many_phrases_are_frequent(spark):
+    docs = spark.createDataFrame([("en", "a b c d e f. g h"), ("en", "i"), ("de", "a b")], "lang string, text string")
+    every_pair = np.full(1 << 12, 255, np.uint8)
+    found = longest_candidates(docs, every_pair, Phrases(longest=4, table_bits=1 << 15))
+    assert sorted(map(tuple, found.collect())) == [
+        ("de", "a b", 2), ("en", "a b c d", 4), ("en", "b c d e", 4), ("en", "c d e f", 4), ("en", "d e f", 3),
+        ("en", "e f", 2), ("en", "g h", 2)]
